@@ -1,0 +1,73 @@
+"""Heavy hitters in one pass: mergeable Misra-Gries summaries.
+
+Each partition reduces its keys to at most ``k`` counters. Summaries are merged
+by adding counters per key and subtracting the (k+1)-th largest sum, which keeps
+the merged summary within ``total / (k + 1)`` of every true count (Agarwal et
+al., "Mergeable Summaries", 2012). Estimates never exceed the true count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce_counts(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction of exact counts to at most k positive counters."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="mergesort")
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def _partition_summary(key: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            keys = batch[key]
+            total += len(keys)
+            counters = counters.add(keys.value_counts(dropna=True), fill_value=0)
+            counters = _reduce_counts(counters.astype("int64"), k)
+        out = pd.DataFrame({key: counters.index.astype(object), "counter": counters.values.astype("int64")})
+        # One extra row carries the partition's item count under a NULL key.
+        tail = pd.DataFrame({key: [None], "counter": [total]})
+        yield pd.concat([out, tail], ignore_index=True)
+
+    return summarise
+
+
+def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
+    """Approximate counts of the frequent values of ``key`` (a string column).
+
+    Returns ``key, estimate, total`` for at most ``k`` values, where ``total`` is
+    the number of non-null items and ``estimate`` lies in
+    ``[count - total / (k + 1), count]``.
+    """
+    items = df.select(key).where(F.col(key).isNotNull())
+    summaries = items.mapInPandas(_partition_summary(key, k), schema=f"{key} string, counter long")
+    total = summaries.where(F.col(key).isNull()).agg(F.sum("counter").alias("total"))
+    merged = (
+        summaries.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.sum("counter").alias("counter"))
+    )
+    # The (k+1)-th largest merged counter; zero when there are at most k keys.
+    cut = (
+        merged.orderBy(F.col("counter").desc())
+        .limit(k + 1)
+        .agg(
+            F.when(F.count(F.lit(1)) > k, F.min("counter")).otherwise(F.lit(0)).alias("cut")
+        )
+    )
+    # Both are one-value aggregates, attached as scalar subqueries.
+    return merged.select(
+        key,
+        (F.col("counter") - cut.scalar()).alias("estimate"),
+        total.scalar().alias("total"),
+    ).where(F.col("estimate") > 0)
