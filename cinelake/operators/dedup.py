@@ -32,3 +32,26 @@ def stored_and_distinct_counts(df: DataFrame, key: str) -> DataFrame:
         F.sum("copies").alias("storedRows"),
         F.count(F.lit(1)).alias("distinctRows"),
     )
+
+
+def distinct_counts_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per key: ``rows`` and the number of distinct non-null values of each column.
+
+    For a frame already hash-partitioned by ``key``, every step (the per-column
+    distinct, the counts and the joins back on the key) reuses that
+    partitioning, so no further shuffle and no distinct-aggregate expansion
+    takes place.
+    """
+    out = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    for c in columns:
+        counted = (
+            df.select(key, c)
+            .where(F.col(c).isNotNull())
+            .distinct()
+            .groupBy(key)
+            .agg(F.count(F.lit(1)).alias(f"__distinct_{c}"))
+        )
+        out = out.join(counted, key, "left")
+    return out.select(
+        key, "rows", *[F.coalesce(F.col(f"__distinct_{c}"), F.lit(0)).alias(c) for c in columns]
+    )

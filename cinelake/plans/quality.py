@@ -30,34 +30,30 @@ from cinelake.sources.tables import (
 def row_counts(akas_df: DataFrame, basics_df: DataFrame) -> DataFrame:
     """Stored and distinct rows of both inputs and of their inner join.
 
-    The stored join's size is a sum over keys of (akas rows x basics rows),
-    computed from per-key counts, so repeated rows are never multiplied out.
-    Distinct join rows are the distinct akas rows whose key has a basics row,
-    since a title's basics rows are copies of each other.
+    One shuffle per input, on its key, yields per-key stored and distinct
+    counts; every figure derives from those. The stored join's size is a sum
+    over keys of (akas rows x basics rows), so repeated rows are never
+    multiplied out. Distinct join rows are the distinct akas rows whose key
+    has a basics row, since a title's basics rows are copies of each other.
     """
-    akas_keys = stored_and_distinct_counts(akas_df.where(F.col("titleId").isNotNull()), "titleId")
-    basics_keys = (
-        basics_df.where(F.col("tconst").isNotNull())
-        .groupBy("tconst")
-        .agg(F.count(F.lit(1)).alias("basicsRows"))
-    )
-    joined = akas_keys.join(basics_keys, akas_keys["titleId"] == basics_keys["tconst"], "inner")
+    akas_keys = stored_and_distinct_counts(akas_df, "titleId")
+    basics_keys = stored_and_distinct_counts(basics_df, "tconst")
+
+    def totals(keys: DataFrame, name: str) -> DataFrame:
+        return keys.agg(
+            F.lit(name).alias("dataset"),
+            F.coalesce(F.sum("storedRows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum("distinctRows"), F.lit(0)).cast("bigint").alias("distinctRows"),
+        )
+
+    b = basics_keys.select("tconst", F.col("storedRows").alias("basicsRows"))
+    joined = akas_keys.join(b, akas_keys["titleId"] == b["tconst"], "inner")
     titles = joined.agg(
         F.lit("titles").alias("dataset"),
         F.coalesce(F.sum(F.col("storedRows") * F.col("basicsRows")), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum("distinctRows"), F.lit(0)).cast("bigint").alias("distinctRows"),
     )
-    akas = akas_df.groupBy(*akas_df.columns).agg(F.count(F.lit(1)).alias("copies")).agg(
-        F.lit(TITLE_AKAS).alias("dataset"),
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinctRows"),
-    )
-    basics = basics_df.groupBy(*basics_df.columns).agg(F.count(F.lit(1)).alias("copies")).agg(
-        F.lit(TITLE_BASICS).alias("dataset"),
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinctRows"),
-    )
-    return akas.unionByName(basics).unionByName(titles)
+    return totals(akas_keys, TITLE_AKAS).unionByName(totals(basics_keys, TITLE_BASICS)).unionByName(titles)
 
 
 def catalog_row_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,10 +43,19 @@ _RATED_SQL = _VOTES_SQL + """,
 # ----------------------------------------------------------------- building blocks
 
 
-def valid_votes(events: DataFrame) -> DataFrame:
-    """Votes counted once per event id. Redeliveries are exact copies, so the
-    validity filter runs first and reaches the Parquet scan."""
-    return events.where(is_valid_vote()).dropDuplicates(["eventId"])
+VOTE_COLUMNS = ["ts", "tconst", "rating"]
+
+
+def valid_votes(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Votes counted once per event id, carrying ``columns`` besides ``eventId``.
+
+    Redeliveries are exact copies, so the validity filter runs first and
+    reaches the Parquet scan, and a hash ``distinct`` over the event id and
+    the needed columns removes copies without sorting; the event id spreads
+    the work evenly even when one title draws a tenth of all votes.
+    """
+    keep = ["eventId"] + [c for c in (columns or VOTE_COLUMNS) if c != "eventId"]
+    return events.where(is_valid_vote()).select(*keep).distinct()
 
 
 def rated_titles(basics: DataFrame, akas: DataFrame, columns: list[str]) -> DataFrame:
@@ -57,15 +66,17 @@ def rated_titles(basics: DataFrame, akas: DataFrame, columns: list[str]) -> Data
 
 
 def vote_totals(votes: DataFrame) -> DataFrame:
-    """Per title: votes, sum of ratings, and first and last vote time."""
-    return votes.groupBy("tconst").agg(
+    """Per title: votes, sum and range of ratings, and (when votes carry ``ts``)
+    first and last vote time."""
+    aggs = [
         F.count(F.lit(1)).alias("votes"),
         F.sum("rating").cast("bigint").alias("ratingSum"),
         F.min("rating").alias("minRating"),
         F.max("rating").alias("maxRating"),
-        F.min("ts").alias("firstVote"),
-        F.max("ts").alias("lastVote"),
-    )
+    ]
+    if "ts" in votes.columns:
+        aggs += [F.min("ts").alias("firstVote"), F.max("ts").alias("lastVote")]
+    return votes.groupBy("tconst").agg(*aggs)
 
 
 def mean_rating(total: str = "ratingSum", count: str = "votes") -> Column:
@@ -73,8 +84,8 @@ def mean_rating(total: str = "ratingSum", count: str = "votes") -> Column:
     return F.col(total).cast("double") / F.col(count)
 
 
-def _load_votes(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_votes(read_rating_events(spark, folder))
+def _load_votes(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    return valid_votes(read_rating_events(spark, folder), columns)
 
 
 # ------------------------------------------------------------------ top rated
@@ -98,13 +109,13 @@ def _rated_films(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-rated films over the enriched votes."""
-    return top_rated(_load_votes(spark, folder), _rated_films(spark, folder), TOP_RATED_SIZE)
+    return top_rated(_load_votes(spark, folder, ["tconst", "rating"]), _rated_films(spark, folder), TOP_RATED_SIZE)
 
 
 def top_rated_movies_min_votes(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 best-rated films among those with at least 100 votes."""
     return top_rated(
-        _load_votes(spark, folder), _rated_films(spark, folder), TOP_RATED_MIN_VOTES_SIZE, MIN_VOTES
+        _load_votes(spark, folder, ["tconst", "rating"]), _rated_films(spark, folder), TOP_RATED_MIN_VOTES_SIZE, MIN_VOTES
     )
 
 
@@ -140,7 +151,7 @@ def top_rated_per_genre(votes: DataFrame, basics: DataFrame, limit: int, min_vot
 def top_rated_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-rated films per genre among films with at least 100 votes."""
     basics = distinct_basics(read_basics(spark, folder), ["titleType", "genres"])
-    return top_rated_per_genre(_load_votes(spark, folder), basics, GENRE_TOP_SIZE, MIN_VOTES)
+    return top_rated_per_genre(_load_votes(spark, folder, ["tconst", "rating"]), basics, GENRE_TOP_SIZE, MIN_VOTES)
 
 
 TOP_RATED_MOVIES_PER_GENRE_SQL = _VOTES_SQL + """,
@@ -187,7 +198,7 @@ FROM v WHERE tconst IN (SELECT tconst FROM title_basics) GROUP BY tconst
 def unknown_keys(events: DataFrame, basics: DataFrame) -> DataFrame:
     """Events (each event id once, valid or not) whose key matches no title,
     grouped by the key as delivered; a NULL key is a group."""
-    once = events.dropDuplicates(["eventId"])
+    once = events.select("eventId", "tconst", "ts").distinct()
     per_key = once.groupBy("tconst").agg(
         F.count(F.lit(1)).alias("events"), F.min("ts").alias("firstTs"), F.max("ts").alias("lastTs")
     )
@@ -249,7 +260,7 @@ def trending_per_day(votes: DataFrame, basics: DataFrame, limit: int = TRENDING_
 def trending_titles_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most-voted catalogue titles on each day."""
     basics = distinct_basics(read_basics(spark, folder), ["primaryTitle"])
-    return trending_per_day(_load_votes(spark, folder), basics)
+    return trending_per_day(_load_votes(spark, folder, ["ts", "tconst"]), basics)
 
 
 TRENDING_TITLES_DAILY_SQL = _VOTES_SQL + """,
@@ -278,7 +289,7 @@ def rating_histogram(votes: DataFrame, basics: DataFrame) -> DataFrame:
 def rating_histogram_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Distribution of vote values per title type."""
     basics = distinct_basics(read_basics(spark, folder), ["titleType"])
-    return rating_histogram(_load_votes(spark, folder), basics)
+    return rating_histogram(_load_votes(spark, folder, ["tconst", "rating"]), basics)
 
 
 RATING_HISTOGRAM_BY_TYPE_SQL = _VOTES_SQL + """,
@@ -308,7 +319,7 @@ def film_ratings_per_year(votes: DataFrame, basics: DataFrame) -> DataFrame:
 def mean_rating_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Mean vote for films per release year."""
     basics = distinct_basics(read_basics(spark, folder), ["titleType", "startYear"])
-    return film_ratings_per_year(_load_votes(spark, folder), basics)
+    return film_ratings_per_year(_load_votes(spark, folder, ["tconst", "rating"]), basics)
 
 
 MEAN_RATING_BY_YEAR_SQL = _VOTES_SQL + """
@@ -331,7 +342,7 @@ def approx_distinct_titles_per_day(votes: DataFrame, rsd: float = APPROX_DISTINC
 
 def approx_distinct_voted_titles_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct titles voted on per day."""
-    return approx_distinct_titles_per_day(_load_votes(spark, folder))
+    return approx_distinct_titles_per_day(_load_votes(spark, folder, ["ts", "tconst"]))
 
 
 def runtime_percentiles_per_year(basics: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -378,7 +389,7 @@ def rating_quantiles_per_type(votes: DataFrame, basics: DataFrame) -> DataFrame:
 def approx_rating_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 90th-percentile vote per title type."""
     basics = distinct_basics(read_basics(spark, folder), ["titleType"])
-    return rating_quantiles_per_type(_load_votes(spark, folder), basics)
+    return rating_quantiles_per_type(_load_votes(spark, folder, ["tconst", "rating"]), basics)
 
 
 def heavy_voted(votes: DataFrame, share: float = HEAVY_SHARE, counters: int = HEAVY_SKETCH_COUNTERS) -> DataFrame:
@@ -398,4 +409,4 @@ def heavy_voted(votes: DataFrame, share: float = HEAVY_SHARE, counters: int = HE
 
 def approx_heavy_voted_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles that draw at least one percent of all votes, with approximate counts."""
-    return heavy_voted(_load_votes(spark, folder))
+    return heavy_voted(_load_votes(spark, folder, ["tconst"]))

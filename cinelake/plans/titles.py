@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import genre_names
+from cinelake.operators.dedup import distinct_counts_per_key
 from cinelake.operators.ranking import top_n
 from cinelake.plans.catalog import distinct_akas, distinct_basics
 from cinelake.sources.tables import read_akas, read_basics
@@ -176,10 +177,11 @@ FROM b GROUP BY titleType
 
 def localisation_ranking(akas_df: DataFrame, limit: int = MOST_LOCALISED_SIZE) -> DataFrame:
     """Titles ranked by distinct regions, then distinct rows, then ``titleId``."""
-    per_title = akas_df.groupBy("titleId").agg(
-        F.countDistinct("region").alias("regions"),
-        F.countDistinct("language").alias("languages"),
-        F.count(F.lit(1)).alias("akasRows"),
+    per_title = distinct_counts_per_key(akas_df, "titleId", ["region", "language"]).select(
+        "titleId",
+        F.col("region").alias("regions"),
+        F.col("language").alias("languages"),
+        F.col("rows").alias("akasRows"),
     )
     order = [F.col("regions").desc(), F.col("akasRows").desc(), F.col("titleId").asc()]
     return top_n(per_title, order, limit).select("rank", "titleId", "regions", "languages", "akasRows")
