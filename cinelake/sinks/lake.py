@@ -7,14 +7,25 @@ from pyspark.sql import DataFrame
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    partition_by: list[str] | None = None,
+    files: int | None = None,
+) -> None:
     """Write ``df`` as Parquet under a save mode; a failed write raises.
 
     ``overwrite`` (the default) replaces the folder, so a rerun never piles up
-    copies; ``append`` adds one more copy of the rows per run.
+    copies; ``append`` adds one more copy of the rows per run. ``partition_by``
+    lays the folder out by column values so that filters on them prune files
+    (the columns then read back last). ``files`` spreads the rows round-robin
+    over that many write tasks to size the output files.
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; use one of {SAVE_MODES}")
+    if files:
+        df = df.repartition(files)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
