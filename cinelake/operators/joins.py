@@ -18,3 +18,42 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Number of tasks a hot key's rows are spread over by :func:`salted_lookup`.
+HOT_KEY_SALTS = 16
+
+
+def salted_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    hot_keys: DataFrame | None,
+    salts: int = HOT_KEY_SALTS,
+) -> DataFrame:
+    """Inner many-to-one join of ``facts`` to ``dimension`` (one row per key)
+    that spreads the rows of hot keys over ``salts`` tasks.
+
+    ``hot_keys`` lists the few keys that draw a large share of ``facts`` (for
+    example the output of a heavy-hitter sketch, whose size is bounded by the
+    inverse of its share threshold); it is broadcast. A hot key's facts get a
+    salt from ``spread_by`` (an evenly spread integer column), and only its
+    dimension row is repeated once per salt. Other keys join as usual. Works
+    on streaming facts with a static dimension, where adaptive skew handling
+    is not available.
+    """
+    if hot_keys is None:
+        return facts.join(dimension, key)
+    hot = F.broadcast(hot_keys.select(key).withColumn("__hot", F.lit(True)))
+    salted_facts = facts.join(hot, key, "left").withColumn(
+        "__salt",
+        F.when(F.col("__hot"), F.pmod(F.col(spread_by), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+    ).drop("__hot")
+    salted_dimension = dimension.join(hot, key, "left").withColumn(
+        "__salt",
+        F.explode(
+            F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    ).drop("__hot")
+    return salted_facts.join(salted_dimension, [key, "__salt"]).drop("__salt")
