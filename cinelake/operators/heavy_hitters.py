@@ -8,12 +8,18 @@ al., "Mergeable Summaries", 2012). Estimates never exceed the true count.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python workers; shipping them by value
+# means executors need only pandas and pyarrow, not this package, installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce_counts(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction of exact counts to at most k positive counters."""

@@ -57,3 +57,15 @@ def salted_lookup(
         ),
     ).drop("__hot")
     return salted_facts.join(salted_dimension, [key, "__salt"]).drop("__salt")
+
+
+def frequent_keys(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Keys holding at least ``share`` of the non-null rows, exactly.
+
+    Counting uses map-side partial aggregation, so a hot key costs one row per
+    input partition. At most ``1 / share`` keys can qualify, which bounds the
+    result for broadcasting.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.where(F.col("n") >= total * F.lit(share)).select(key)

@@ -71,3 +71,13 @@ def test_counts_with_nulls_and_copies(spark):
     assert counts == {"t1": (3, 2), "t2": (1, 1), None: (1, 1)}
     distinct = {r.k: (r.rows, r.o, r.x) for r in distinct_counts_per_key(df.distinct(), "k", ["o", "x"]).collect()}
     assert distinct["t1"] == (2, 2, 1) and distinct["t2"] == (1, 0, 0)
+
+
+def test_frequent_keys_exact(spark):
+    from cinelake.operators.joins import frequent_keys
+
+    # Made-up keys for the test: "a" 50%, "b" 10%, "c" 2%, the rest 38 singletons, one NULL.
+    rows = [("a",)] * 50 + [("b",)] * 10 + [("c",)] * 2 + [(f"z{i}",) for i in range(38)] + [(None,)]
+    df = spark.createDataFrame(rows, "k string")
+    assert {r.k for r in frequent_keys(df, "k", 0.05).collect()} == {"a", "b"}
+    assert {r.k for r in frequent_keys(df, "k", 0.02).collect()} == {"a", "b", "c"}
