@@ -410,3 +410,33 @@ def heavy_voted(votes: DataFrame, share: float = HEAVY_SHARE, counters: int = HE
 def approx_heavy_voted_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Titles that draw at least one percent of all votes, with approximate counts."""
     return heavy_voted(_load_votes(spark, folder, ["tconst"]))
+
+# ---------------------------------------------------------------- coverage
+
+
+def rating_coverage(votes: DataFrame, basics: DataFrame) -> DataFrame:
+    """Per title type: catalogue titles, titles with at least one vote, their
+    votes, and the share of titles that are rated."""
+    per_title = votes.groupBy("tconst").agg(F.count(F.lit(1)).alias("n"))
+    titles = basics.select("tconst", "titleType")
+    joined = titles.join(per_title, "tconst", "left")
+    return joined.groupBy("titleType").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count("n").alias("ratedTitles"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("votes"),
+        (F.count("n") / F.count(F.lit(1))).alias("coverage"),
+    )
+
+
+def rating_coverage_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each title type the vote stream covers."""
+    basics = distinct_basics(read_basics(spark, folder), ["titleType"])
+    return rating_coverage(_load_votes(spark, folder, ["tconst"]), basics)
+
+
+RATING_COVERAGE_BY_TYPE_SQL = _VOTES_SQL + """,
+     t AS (SELECT tconst, count(*) AS n FROM v GROUP BY tconst)
+SELECT b.titleType, CAST(count(*) AS BIGINT) AS titles, CAST(count(t.n) AS BIGINT) AS ratedTitles,
+       CAST(coalesce(sum(t.n), 0) AS BIGINT) AS votes, count(t.n) / count(*) AS coverage
+FROM b LEFT JOIN t ON b.tconst = t.tconst GROUP BY b.titleType
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("trending_titles_daily", ratings.trending_titles_daily, ratings.TRENDING_TITLES_DAILY_SQL),
     ("rating_histogram_by_type", ratings.rating_histogram_by_type, ratings.RATING_HISTOGRAM_BY_TYPE_SQL),
     ("mean_rating_by_year", ratings.mean_rating_by_year, ratings.MEAN_RATING_BY_YEAR_SQL),
+    ("rating_coverage_by_type", ratings.rating_coverage_by_type, ratings.RATING_COVERAGE_BY_TYPE_SQL),
 ]
 
 
