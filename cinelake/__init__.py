@@ -7,5 +7,3 @@ stream of single votes to keep ratings reports current. Every job is a plan of
 built-in DataFrame operations; Python runs inside tasks only where Spark has no
 built-in for the semantics (Unicode normalisation, a heavy-hitter sketch).
 """
-
-__all__ = ["schemas"]

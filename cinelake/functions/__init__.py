@@ -1,0 +1 @@
+"""Column expressions and the one text normaliser that runs as an Arrow-batched UDF."""

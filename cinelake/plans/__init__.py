@@ -1,0 +1 @@
+"""The questions asked of the catalogue, the votes and the dumps, each as a DataFrame plan."""

@@ -1,0 +1 @@
+"""Writers: Parquet lake folders, JDBC tables and dated CSV report exports."""

@@ -1,0 +1 @@
+"""Readers: delivered Parquet tables, TSV dump files, dump lines bound by header names, the published catalogue."""
