@@ -57,22 +57,20 @@ def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
     """
     items = df.select(key).where(F.col(key).isNotNull())
     summaries = items.mapInPandas(_partition_summary(key, k), schema=f"{key} string, counter long")
-    total = summaries.where(F.col(key).isNull()).agg(F.sum("counter").alias("total"))
-    merged = (
-        summaries.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.sum("counter").alias("counter"))
-    )
+    # One aggregation merges the counters per key and, under the NULL key, the
+    # item counts. It is small (at most k counters per input partition) and is
+    # checkpointed to the shared checkpoint folder, so the three uses below
+    # read it back instead of running the sketch again.
+    merged = summaries.groupBy(key).agg(F.sum("counter").alias("counter")).checkpoint(eager=True)
+    counters = merged.where(F.col(key).isNotNull())
+    total = merged.where(F.col(key).isNull()).select("counter")
     # The (k+1)-th largest merged counter; zero when there are at most k keys.
     cut = (
-        merged.orderBy(F.col("counter").desc())
+        counters.orderBy(F.col("counter").desc())
         .limit(k + 1)
-        .agg(
-            F.when(F.count(F.lit(1)) > k, F.min("counter")).otherwise(F.lit(0)).alias("cut")
-        )
+        .agg(F.when(F.count(F.lit(1)) > k, F.min("counter")).otherwise(F.lit(0)).alias("cut"))
     )
-    # Both are one-value aggregates, attached as scalar subqueries.
-    return merged.select(
+    return counters.select(
         key,
         (F.col("counter") - cut.scalar()).alias("estimate"),
         total.scalar().alias("total"),
