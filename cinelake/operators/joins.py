@@ -66,6 +66,9 @@ def frequent_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     input partition. At most ``1 / share`` keys can qualify, which bounds the
     result for broadcasting.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    # The per-key counts (far fewer rows than ``df``) are checkpointed to the
+    # shared checkpoint folder, so the total and the filter read them back
+    # instead of scanning ``df`` twice.
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= total * F.lit(share)).select(key)
