@@ -7,7 +7,7 @@ rows) and track nulls from one delivery to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import is_original
@@ -31,29 +31,38 @@ def row_counts(akas_df: DataFrame, basics_df: DataFrame) -> DataFrame:
     """Stored and distinct rows of both inputs and of their inner join.
 
     One shuffle per input, on its key, yields per-key stored and distinct
-    counts; every figure derives from those. The stored join's size is a sum
-    over keys of (akas rows x basics rows), so repeated rows are never
-    multiplied out. Distinct join rows are the distinct akas rows whose key
-    has a basics row, since a title's basics rows are copies of each other.
+    counts; a full outer join of the two per-key tables and one aggregation
+    give every figure, so each input is read once. The stored join's size is a
+    sum over keys of (akas rows x basics rows), so repeated rows are never
+    multiplied out. Distinct join rows are the distinct akas rows whose key has
+    a basics row, since a title's basics rows are copies of each other.
     """
-    akas_keys = stored_and_distinct_counts(akas_df, "titleId")
-    basics_keys = stored_and_distinct_counts(basics_df, "tconst")
-
-    def totals(keys: DataFrame, name: str) -> DataFrame:
-        return keys.agg(
-            F.lit(name).alias("dataset"),
-            F.coalesce(F.sum("storedRows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.sum("distinctRows"), F.lit(0)).cast("bigint").alias("distinctRows"),
-        )
-
-    b = basics_keys.select("tconst", F.col("storedRows").alias("basicsRows"))
-    joined = akas_keys.join(b, akas_keys["titleId"] == b["tconst"], "inner")
-    titles = joined.agg(
-        F.lit("titles").alias("dataset"),
-        F.coalesce(F.sum(F.col("storedRows") * F.col("basicsRows")), F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce(F.sum("distinctRows"), F.lit(0)).cast("bigint").alias("distinctRows"),
+    a = stored_and_distinct_counts(akas_df, "titleId").select(
+        F.col("titleId").alias("key"), F.col("storedRows").alias("aStored"), F.col("distinctRows").alias("aDistinct")
+    )
+    b = stored_and_distinct_counts(basics_df, "tconst").select(
+        F.col("tconst").alias("key"), F.col("storedRows").alias("bStored"), F.col("distinctRows").alias("bDistinct")
+    )
+    both = a.join(b, a["key"] == b["key"], "full_outer")
+    matched = F.col("aStored").isNotNull() & F.col("bStored").isNotNull()
+
+    def total(c) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    sums = both.agg(
+        total("aStored").alias("aStored"),
+        total("aDistinct").alias("aDistinct"),
+        total("bStored").alias("bStored"),
+        total("bDistinct").alias("bDistinct"),
+        total(F.when(matched, F.col("aStored") * F.col("bStored"))).alias("jStored"),
+        total(F.when(matched, F.col("aDistinct"))).alias("jDistinct"),
+    )
+    rows = F.array(
+        F.struct(F.lit(TITLE_AKAS).alias("dataset"), F.col("aStored").alias("rows"), F.col("aDistinct").alias("distinctRows")),
+        F.struct(F.lit(TITLE_BASICS).alias("dataset"), F.col("bStored").alias("rows"), F.col("bDistinct").alias("distinctRows")),
+        F.struct(F.lit("titles").alias("dataset"), F.col("jStored").alias("rows"), F.col("jDistinct").alias("distinctRows")),
     )
-    return totals(akas_keys, TITLE_AKAS).unionByName(totals(basics_keys, TITLE_BASICS)).unionByName(titles)
+    return sums.select(F.explode(rows).alias("r")).select("r.dataset", "r.rows", "r.distinctRows")
 
 
 def catalog_row_counts(spark: SparkSession, folder: str) -> DataFrame:
