@@ -75,7 +75,7 @@ def join_titles(spark: SparkSession, folder: str) -> DataFrame:
     return load_catalogue(spark, folder)
 
 
-# Reference result in DuckDB SQL over the tables as views.
+# The same result in DuckDB SQL over the tables as views.
 JOIN_TITLES_SQL = """
 WITH a AS (SELECT DISTINCT * FROM title_akas),
      b AS (SELECT DISTINCT * FROM title_basics)
