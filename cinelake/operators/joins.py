@@ -22,6 +22,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 
 # Number of tasks a hot key's rows are spread over by :func:`salted_lookup`.
 HOT_KEY_SALTS = 16
+# Most hot keys :func:`salted_lookup` accepts; the list is broadcast.
+MAX_HOT_KEYS = 10_000
 
 
 def salted_lookup(
@@ -36,8 +38,9 @@ def salted_lookup(
     that spreads the rows of hot keys over ``salts`` tasks.
 
     ``hot_keys`` lists the few keys that draw a large share of ``facts`` (for
-    example the output of a heavy-hitter sketch, whose size is bounded by the
-    inverse of its share threshold); it is broadcast. A hot key's facts get a
+    example :func:`frequent_keys`, whose size is bounded by the inverse of its
+    share threshold); it is broadcast after a bounded count confirms it holds
+    at most ``MAX_HOT_KEYS`` rows. A hot key's facts get a
     salt from ``spread_by`` (an evenly spread integer column), and only its
     dimension row is repeated once per salt. Other keys join as usual. Works
     on streaming facts with a static dimension, where adaptive skew handling
@@ -45,6 +48,8 @@ def salted_lookup(
     """
     if hot_keys is None:
         return facts.join(dimension, key)
+    if hot_keys.limit(MAX_HOT_KEYS + 1).count() > MAX_HOT_KEYS:
+        raise ValueError(f"more than {MAX_HOT_KEYS} hot keys; pass only the keys that draw a large share")
     hot = F.broadcast(hot_keys.select(key).withColumn("__hot", F.lit(True)))
     salted_facts = facts.join(hot, key, "left").withColumn(
         "__salt",

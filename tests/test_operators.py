@@ -81,3 +81,15 @@ def test_frequent_keys_exact(spark):
     df = spark.createDataFrame(rows, "k string")
     assert {r.k for r in frequent_keys(df, "k", 0.05).collect()} == {"a", "b"}
     assert {r.k for r in frequent_keys(df, "k", 0.02).collect()} == {"a", "b", "c"}
+
+
+def test_salted_lookup_refuses_unbounded_hot_list(spark):
+    import pytest
+
+    from cinelake.operators import joins
+
+    facts = spark.createDataFrame([(1, "a")], "id long, k string")
+    dim = spark.createDataFrame([("a", "x")], "k string, v string")
+    too_many = spark.range(joins.MAX_HOT_KEYS + 1).selectExpr("CAST(id AS STRING) AS k")
+    with pytest.raises(ValueError):
+        salted_lookup(facts, dim, "k", "id", too_many)
