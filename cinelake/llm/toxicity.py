@@ -23,11 +23,17 @@ from cinelake.llm.tables import fold, labelled_sample, read_table, words
 EXAMPLES = 10_000
 BLOCK_EXAMPLES = 64
 NEIGHBOURS = 15
+STEM_BYTES = 4
 #: Weight of the examples' overall share of toxic texts beside the neighbours' votes, whose weights are cosines.
 PRIOR_WEIGHT = 0.25
 TOXIC_SCORE = 0.5
 
 
+def stems(text: str | None) -> list[bytes]:
+    """The words of a text cut to their first bytes, so that the forms of a word count together."""
+    return [w[:STEM_BYTES] for w in words(text)]
+
+
 class ExampleIndex:
     """Labelled examples by word, in blocks, with each block's highest weight of every word."""
 
@@ -88,17 +94,19 @@ class ExampleIndex:
 
 
 def marking_words(sample: DataFrame) -> list[bytes]:
-    """Words that toxic examples have more often than others, beyond chance.
+    """Stems that more toxic examples have than others, beyond chance; texts that repeat count once.
 
-    The chi-squared statistic of a word must exceed twice the logarithm of the
-    number of words tried, so that less than one is expected to pass by chance.
+    Less than one of n stems is expected to exceed a chi-squared statistic of
+    2 ln n by chance. Twice that is asked for, as near copies of a toxic example
+    repeat its other words too.
     """
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(w, label) for text, label in zip(batch["text"], batch["label"]) for w in set(words(text))]
+            found = [(w, label) for text, label in zip(batch["text"], batch["label"]) for w in set(stems(text))]
             yield pd.DataFrame(found, columns=["word", "label"])
 
+    sample = sample.dropDuplicates(["text", "label"])
     totals = sample.agg(F.count("*").alias("all"), F.sum("label").alias("toxic")).first()
     n, toxic = totals["all"], totals["toxic"] or 0
     if not 0 < toxic < n:
@@ -113,7 +121,7 @@ def marking_words(sample: DataFrame) -> list[bytes]:
     tried = counted.count()
     excess = F.col("both") * n - F.col("has") * toxic
     statistic = excess * excess * n / (F.col("has") * (n - F.col("has") + 1e-9) * toxic * (n - toxic))
-    marking = counted.where((excess > 0) & (statistic > 2 * math.log(max(2, tried))))
+    marking = counted.where((F.col("both") > F.col("has") / 2) & (excess > 0) & (statistic > 4 * math.log(max(2, tried))))
     return sorted(bytes(r["word"]) for r in marking.select("word").collect())
 
 
@@ -125,7 +133,7 @@ def inverse_frequencies(docs: DataFrame, vocabulary: list[bytes]) -> dict[bytes,
         known, found, documents = shared.value, Counter(), 0
         for batch in batches:
             for text in batch["text"]:
-                found.update(known.intersection(words(text)))
+                found.update(known.intersection(stems(text)))
             documents += len(batch)
         yield pd.DataFrame([(b"", documents), *found.items()], columns=["word", "documents"])
 
@@ -145,7 +153,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: int = EXAMPLES) -> E
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = [Counter(w for w in words(t) if w in idf) for t in batch["text"]]
+            counts = [Counter(w for w in stems(t) if w in idf) for t in batch["text"]]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
@@ -172,7 +180,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") ->
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         examples = shared.value
         for texts in batches:
-            judged = [examples.judge(Counter(w for w in words(t) if w in examples.idf)) for t in texts]
+            judged = [examples.judge(Counter(w for w in stems(t) if w in examples.idf)) for t in texts]
             yield pd.DataFrame(judged, columns=["score", "evidence"])
 
     found = docs.select("*", score(F.col(text)).alias("__judged"))
