@@ -33,13 +33,15 @@ _SPLIT = regex.compile(
     SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 )
 
-PIECES_REMEMBERED = 1 << 18
+PIECES_REMEMBERED = 1 << 17
 PAIRS_REMEMBERED = 1 << 18
 LONG_PIECE = 100
+#: Rows whose results are held at a time.
+ROWS_AT_ONCE = 250
 
 
 class BytePairEncoder:
-    """Encoder and decoder for one table of token ranks.
+    """Encoder for one table of token ranks.
 
     Bytes are kept as Latin-1 strings, one character a byte, which is what the
     automaton takes. A merged token must rank after its two parts, as in every
@@ -55,6 +57,7 @@ class BytePairEncoder:
         for token in self.ranks:
             self.automaton.add_word(token)
         self.compatible = lru_cache(PAIRS_REMEMBERED)(self._compatible)
+        self.matches = lru_cache(None)(self._matches)
         self.edges = lru_cache(None)(self._edges)
         self.short_piece = lru_cache(PIECES_REMEMBERED)(self.encode_piece)
 
@@ -93,30 +96,31 @@ class BytePairEncoder:
             else:
                 j += 1
 
+    def _matches(self, path: str) -> tuple[tuple[int, int], ...]:
+        """``(length, rank)`` of the tokens that a path of the automaton begins with, the longest first."""
+        return tuple((n, self.ranks[path[:n]]) for n in range(len(path), 0, -1) if path[:n] in self.ranks)
+
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode().decode("latin-1")
         if data in self.ranks:
             return (self.ranks[data],)
-        ranks, compatible, longest_prefix = self.ranks, self.compatible, self.automaton.longest_prefix
+        matches, compatible, longest_prefix, longest = self.matches, self.compatible, self.automaton.longest_prefix, self.longest
         ids: list[int] = []
         sizes: list[int] = []
-        at, size = 0, longest_prefix(data[: self.longest])
-        while at < len(data):
-            while size:
-                rank = ranks.get(data[at : at + size])
-                if rank is not None and (not ids or compatible(ids[-1], rank)):
+        at, end = 0, len(data)
+        untried = [iter(matches(data[: longest_prefix(data[:longest])]))]
+        while at < end:
+            for size, rank in untried[-1]:
+                if not ids or compatible(ids[-1], rank):
+                    ids.append(rank)
+                    sizes.append(size)
+                    at += size
+                    untried.append(iter(matches(data[at : at + longest_prefix(data[at : at + longest])])))
                     break
-                size -= 1
-            if size:
-                ids.append(rank)
-                sizes.append(size)
-                at += size
-                size = longest_prefix(data[at : at + self.longest])
             else:
+                untried.pop()
                 ids.pop()
-                size = sizes.pop()
-                at -= size
-                size -= 1
+                at -= sizes.pop()
         return tuple(ids)
 
     def encode(self, text: str) -> np.ndarray:
@@ -124,9 +128,6 @@ class BytePairEncoder:
         encode = self.short_piece if max(map(len, pieces), default=0) < LONG_PIECE else self.encode_piece
         return np.fromiter(chain.from_iterable(map(encode, pieces)), np.int32)
 
-    def decode(self, ids) -> bytes:
-        return "".join(map(self.tokens.__getitem__, ids)).encode("latin-1")
-
 
 @lru_cache(2)
 def encoder(rank_file: bytes) -> BytePairEncoder:
@@ -134,6 +135,12 @@ def encoder(rank_file: bytes) -> BytePairEncoder:
     return BytePairEncoder(rank_file)
 
 
+@lru_cache(2)
+def token_bytes(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """Contents of a rank file (about 1 MB); the folder defaults to $TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
@@ -152,7 +159,8 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text", output:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = encoder(shared.value)
         for texts in batches:
-            yield pd.Series([bpe.encode(t or "") for t in texts], dtype=object)
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                yield pd.Series([bpe.encode(t or "") for t in texts.iloc[at : at + ROWS_AT_ONCE]], dtype=object)
 
     return docs.withColumn(output, encode(F.col(text)))
 
@@ -166,9 +174,11 @@ def decode_tokens(docs: DataFrame, rank_file: bytes, ids: str = "token_ids", out
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = encoder(shared.value)
+        tokens = token_bytes(shared.value)
         for rows in batches:
-            yield pd.Series([b"" if r is None else bpe.decode(r.tolist()) for r in rows], dtype=object)
+            for at in range(0, len(rows), ROWS_AT_ONCE):
+                part = rows.iloc[at : at + ROWS_AT_ONCE]
+                yield pd.Series([b"" if r is None else b"".join(map(tokens.__getitem__, r)) for r in part], dtype=object)
 
     return docs.withColumn(output, decode(F.col(ids)))
 
