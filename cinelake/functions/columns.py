@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MISSING_TOKEN = "\\N"
 
 # An integer field: optional sign, then digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 _BOM_AT_START = r"\A\x{FEFF}"
 _CR_AT_END = r"\r\z"
@@ -21,6 +21,19 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_carriage_return(line: str | Column) -> Column:
+    """Drop one trailing carriage return."""
+    return F.regexp_replace(col_of(line), _CR_AT_END, "")
+
+
+def lower_each(text: str | Column) -> Column:
+    """The lower-case mapping of every character by itself.
+
+    ``lower`` on a whole string writes a Greek sigma at the end of a word differently.
+    """
+    return F.array_join(F.transform(F.split(col_of(text), ""), F.lower), "")
+
+
 def strip_line_ends(line: str | Column) -> Column:
     """Drop a leading byte-order mark and one trailing carriage return."""
     return F.regexp_replace(F.regexp_replace(col_of(line), _BOM_AT_START, ""), _CR_AT_END, "")

@@ -1 +1 @@
-"""Reusable relational building blocks: deduplication, ranking, joins and a heavy-hitter sketch."""
+"""Reusable relational building blocks: deduplication, ranking and joins."""

@@ -11,17 +11,12 @@ def distinct_rows_by(df: DataFrame, key: str) -> DataFrame:
 
     Hash-partitioning on the key satisfies the all-column grouping of
     ``distinct()``, so the exchange that a later join or aggregation on the same
-    key needs is the only one. Rows with a NULL key keep their own group but
-    are spread by their other columns, never piled into one task.
+    key needs is the only one. All rows with a NULL key go to one task, so the key
+    should be one that the table never leaves out.
     """
     return df.repartition(key).distinct()
 
 
-def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key, for tables whose rows that share a key are exact copies."""
-    return df.repartition(key).dropDuplicates([key])
-
-
 def stored_and_distinct_counts(df: DataFrame, key: str) -> DataFrame:
     """Per key: stored rows and distinct rows, in one shuffle on the key.
 
@@ -37,21 +32,9 @@ def stored_and_distinct_counts(df: DataFrame, key: str) -> DataFrame:
 def distinct_counts_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per key: ``rows`` and the number of distinct non-null values of each column.
 
-    For a frame already hash-partitioned by ``key``, every step (the per-column
-    distinct, the counts and the joins back on the key) reuses that
-    partitioning, so no further shuffle and no distinct-aggregate expansion
-    takes place.
+    One pass and one shuffle on the key. The distinct values of a key are held
+    together, so they must be few, like the regions of a title.
     """
-    out = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    for c in columns:
-        counted = (
-            df.select(key, c)
-            .where(F.col(c).isNotNull())
-            .distinct()
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias(f"__distinct_{c}"))
-        )
-        out = out.join(counted, key, "left")
-    return out.select(
-        key, "rows", *[F.coalesce(F.col(f"__distinct_{c}"), F.lit(0)).alias(c) for c in columns]
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.size(F.collect_set(c)).cast("bigint").alias(c) for c in columns]
     )

@@ -20,9 +20,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-# Number of tasks a hot key's rows are spread over by :func:`salted_lookup`.
-HOT_KEY_SALTS = 16
-# Most hot keys :func:`salted_lookup` accepts; the list is broadcast.
+# Most hot keys that :func:`salted_lookup` broadcasts; with more, no key draws a large share.
 MAX_HOT_KEYS = 10_000
 
 
@@ -32,24 +30,23 @@ def salted_lookup(
     key: str,
     spread_by: str,
     hot_keys: DataFrame | None,
-    salts: int = HOT_KEY_SALTS,
+    salts: int | None = None,
 ) -> DataFrame:
     """Inner many-to-one join of ``facts`` to ``dimension`` (one row per key)
-    that spreads the rows of hot keys over ``salts`` tasks.
+    that spreads the rows of hot keys over ``salts`` tasks (all shuffle partitions by default).
 
     ``hot_keys`` lists the few keys that draw a large share of ``facts`` (for
     example :func:`frequent_keys`, whose size is bounded by the inverse of its
     share threshold); it is broadcast after a bounded count confirms it holds
-    at most ``MAX_HOT_KEYS`` rows. A hot key's facts get a
+    at most ``MAX_HOT_KEYS`` rows; a longer list means an ordinary join. A hot key's facts get a
     salt from ``spread_by`` (an evenly spread integer column), and only its
     dimension row is repeated once per salt. Other keys join as usual. Works
     on streaming facts with a static dimension, where adaptive skew handling
     is not available.
     """
-    if hot_keys is None:
+    if hot_keys is None or hot_keys.limit(MAX_HOT_KEYS + 1).count() > MAX_HOT_KEYS:
         return facts.join(dimension, key)
-    if hot_keys.limit(MAX_HOT_KEYS + 1).count() > MAX_HOT_KEYS:
-        raise ValueError(f"more than {MAX_HOT_KEYS} hot keys; pass only the keys that draw a large share")
+    salts = salts or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(hot_keys.select(key).withColumn("__hot", F.lit(True)))
     salted_facts = facts.join(hot, key, "left").withColumn(
         "__salt",

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.columns import genre_names, is_valid_vote, utc_date
-from cinelake.operators.heavy_hitters import misra_gries
 from cinelake.operators.ranking import top_n, top_n_per_group
 from cinelake.plans.catalog import distinct_basics
 from cinelake.sources.tables import read_akas, read_basics, read_rating_events
@@ -25,7 +24,6 @@ GENRE_TOP_SIZE = 5
 TRENDING_SIZE = 10
 MIN_VOTES = 100
 HEAVY_SHARE = 0.01
-HEAVY_SKETCH_COUNTERS = 2000
 APPROX_DISTINCT_RSD = 0.01
 
 _VOTES_SQL = """
@@ -392,19 +390,16 @@ def approx_rating_quantiles_by_type(spark: SparkSession, folder: str) -> DataFra
     return rating_quantiles_per_type(_load_votes(spark, folder, ["tconst", "rating"]), basics)
 
 
-def heavy_voted(votes: DataFrame, share: float = HEAVY_SHARE, counters: int = HEAVY_SKETCH_COUNTERS) -> DataFrame:
-    """Keys drawing at least ``share`` of all votes, found with a Misra-Gries sketch.
+def heavy_voted(votes: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """Keys drawing at least ``share`` of all votes, with their number of votes.
 
-    With ``counters`` counters every estimate is within ``T / (counters + 1)``
-    below the true count, so reporting estimates of at least
-    ``share * T - T / (counters + 1)`` finds every heavy key and never one
-    below that bound.
+    The votes are counted per key before the shuffle, so a hot key costs one row
+    an input partition, and exact counts need no more passes than estimates.
     """
-    sketch = misra_gries(votes, "tconst", counters)
-    slack = 1.0 / (counters + 1)
-    return sketch.where(F.col("estimate") >= (share - slack) * F.col("total")).select(
-        "tconst", (F.col("estimate") + F.col("total") * F.lit(slack / 2)).cast("double").alias("approxVotes")
-    )
+    counts = votes.where("tconst IS NOT NULL").groupBy("tconst").agg(F.count("*").cast("double").alias("approxVotes"))
+    counts = counts.checkpoint()
+    total = counts.agg(F.sum("approxVotes")).first()[0] or 0.0
+    return counts.where(F.col("approxVotes") >= share * total)
 
 
 def approx_heavy_voted_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,13 +83,11 @@ def test_frequent_keys_exact(spark):
     assert {r.k for r in frequent_keys(df, "k", 0.02).collect()} == {"a", "b", "c"}
 
 
-def test_salted_lookup_refuses_unbounded_hot_list(spark):
-    import pytest
-
+def test_salted_lookup_joins_as_usual_with_a_long_hot_list(spark):
     from cinelake.operators import joins
 
     facts = spark.createDataFrame([(1, "a")], "id long, k string")
     dim = spark.createDataFrame([("a", "x")], "k string, v string")
     too_many = spark.range(joins.MAX_HOT_KEYS + 1).selectExpr("CAST(id AS STRING) AS k")
-    with pytest.raises(ValueError):
-        salted_lookup(facts, dim, "k", "id", too_many)
+    found = salted_lookup(facts, dim, "k", "id", too_many)
+    assert [(r.k, r.id, r.v) for r in found.collect()] == [("a", 1, "x")]

@@ -117,8 +117,5 @@ def test_heavy_hitters_on_many_partitions(spark):
     # Made-up keys for the test: one key holds a third of the items, the rest form a long tail.
     rows = [("hot",)] * 3000 + [(f"k{i % 2500}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "tconst string").repartition(16)
-    from cinelake.operators.heavy_hitters import misra_gries
-
-    got = {r["tconst"]: (r["estimate"], r["total"]) for r in misra_gries(df, "tconst", 50).collect()}
-    assert got["hot"][1] == 9000
-    assert 3000 - 9000 / 51 <= got["hot"][0] <= 3000
+    got = {r["tconst"]: r["approxVotes"] for r in ratings.heavy_voted(df, 0.3).collect()}
+    assert got == {"hot": 3000.0}
