@@ -12,9 +12,9 @@ from __future__ import annotations
 import base64
 import math
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -60,6 +60,7 @@ class BytePairEncoder:
         self.matches = lru_cache(None)(self._matches)
         self.edges = lru_cache(None)(self._edges)
         self.short_piece = lru_cache(PIECES_REMEMBERED)(self.encode_piece)
+        self.whole = {token: array("i", [rank]).tobytes() for token, rank in self.ranks.items()}
 
     def merge(self, data: str, until: int = 1) -> list[str]:
         """Merge the lowest-ranked adjacent pair until ``until`` parts or no such pair is left."""
@@ -100,33 +101,37 @@ class BytePairEncoder:
         """``(length, rank)`` of the tokens that a path of the automaton begins with, the longest first."""
         return tuple((n, self.ranks[path[:n]]) for n in range(len(path), 0, -1) if path[:n] in self.ranks)
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
+    def encode_piece(self, piece: str) -> bytes:
+        """The piece's token ids as packed 32-bit integers."""
         data = piece.encode().decode("latin-1")
-        if data in self.ranks:
-            return (self.ranks[data],)
+        if data in self.whole:
+            return self.whole[data]
         matches, compatible, longest_prefix, longest = self.matches, self.compatible, self.automaton.longest_prefix, self.longest
         ids: list[int] = []
         sizes: list[int] = []
+        untried: list[Iterator[tuple[int, int]]] = []
         at, end = 0, len(data)
-        untried = [iter(matches(data[: longest_prefix(data[:longest])]))]
-        while at < end:
-            for size, rank in untried[-1]:
+        candidates = iter(matches(data[: longest_prefix(data[:longest])]))
+        while True:
+            for size, rank in candidates:
                 if not ids or compatible(ids[-1], rank):
                     ids.append(rank)
-                    sizes.append(size)
                     at += size
-                    untried.append(iter(matches(data[at : at + longest_prefix(data[at : at + longest])])))
+                    if at == end:
+                        return array("i", ids).tobytes()
+                    sizes.append(size)
+                    untried.append(candidates)
+                    candidates = iter(matches(data[at : at + longest_prefix(data[at : at + longest])]))
                     break
             else:
-                untried.pop()
+                candidates = untried.pop()
                 ids.pop()
                 at -= sizes.pop()
-        return tuple(ids)
 
     def encode(self, text: str) -> np.ndarray:
         pieces = _SPLIT.findall(text)
         encode = self.short_piece if max(map(len, pieces), default=0) < LONG_PIECE else self.encode_piece
-        return np.fromiter(chain.from_iterable(map(encode, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(encode, pieces)), np.int32)
 
 
 @lru_cache(2)
@@ -136,9 +141,12 @@ def encoder(rank_file: bytes) -> BytePairEncoder:
 
 
 @lru_cache(2)
-def token_bytes(rank_file: bytes) -> dict[int, bytes]:
-    """The bytes of each token id."""
-    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+def token_bytes(rank_file: bytes) -> np.ndarray:
+    """The bytes of each token id, by position."""
+    tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, rank_file.splitlines())}
+    table = np.empty(max(tokens) + 1, object)
+    table[list(tokens)] = list(tokens.values())
+    return table
 
 
 def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
@@ -178,7 +186,8 @@ def decode_tokens(docs: DataFrame, rank_file: bytes, ids: str = "token_ids", out
         for rows in batches:
             for at in range(0, len(rows), ROWS_AT_ONCE):
                 part = rows.iloc[at : at + ROWS_AT_ONCE]
-                yield pd.Series([b"" if r is None else b"".join(map(tokens.__getitem__, r)) for r in part], dtype=object)
+                # Unsigned, a negative id is out of range instead of counting from the table's end.
+                yield pd.Series([b"" if r is None else b"".join(tokens[r.astype(np.uint32)]) for r in part], dtype=object)
 
     return docs.withColumn(output, decode(F.col(ids)))
 

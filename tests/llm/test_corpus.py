@@ -28,7 +28,7 @@ def words_of(size: int, seed: int) -> str:
 
 def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, odd_docs):
     ranks = bpe.read_rank_file()
-    table = {token: rank for rank, token in bpe.token_bytes(ranks).items()}
+    table = {token: rank for rank, token in enumerate(bpe.token_bytes(ranks))}
     expected = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
     pieces = ["the", "ing", " ", "  ", "\n", "é", "ß", "中", "12", "'s", "!!", "́", "😀", "thion", "\x1f"]
     texts = ["".join(random.Random(i).choices(pieces, k=25)) for i in range(300)]
