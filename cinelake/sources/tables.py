@@ -42,7 +42,7 @@ def read_rating_events(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(read_table(spark, folder, RATING_EVENTS), RATINGS)
 
 
-def read_dump_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, DUMP_LINES).select(
+def read_dump_lines(spark: SparkSession, folder: str, name: str = DUMP_LINES) -> DataFrame:
+    return read_table(spark, folder, name).select(
         F.col("file").cast("string"), F.col("lineNo").cast("bigint"), F.col("line").cast("string")
     )

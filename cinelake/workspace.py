@@ -28,3 +28,8 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/cinelake/{purpose}/{uuid.uuid4().hex}"
+
+
+def fresh_table(purpose: str) -> str:
+    """A new, unused table name, so that runs sharing a database do not meet."""
+    return f"{purpose}_{uuid.uuid4().hex[:12].upper()}"

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["title_basics", "title_akas", "rating_events", "dump_lines"]
+TABLES = ["title_basics", "title_akas", "rating_events", "rating_receipts", "dump_lines"]
 
 
 def duckdb_rows(sql: str, folder: str) -> list[tuple]:
