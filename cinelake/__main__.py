@@ -6,8 +6,9 @@
         --export s3a://bucket/exports --run-date 2026-04-01
 
 ``full-load`` reloads and publishes the catalogue; ``daily`` also exports the
-retitled-films report for the run date. Dump lines are read from Parquet
-(``file, lineNo, line``). Credentials go in ``--jdbc-property`` pairs or the
+retitled-films report for the run date. ``--dump-files`` starts from the dump
+files themselves instead of a Parquet table of their lines, and needs
+``spark.checkpoint.dir``. Credentials go in ``--jdbc-property`` pairs or the
 JDBC URL, never in code.
 """
 
@@ -21,12 +22,15 @@ from pyspark.sql import SparkSession
 
 from cinelake import jobs
 from cinelake.sinks.jdbc import JdbcTarget
+from cinelake.sources.dump_files import read_dump_files, rejected_files
 
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="cinelake")
     p.add_argument("command", choices=["full-load", "daily"])
-    p.add_argument("--dump-lines", required=True, help="Parquet folder of dump lines (file, lineNo, line)")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--dump-files", help="folder of the dump files themselves")
+    source.add_argument("--dump-lines", help="Parquet folder of dump lines (file, lineNo, line)")
     p.add_argument("--lake", required=True, help="lake folder the catalogue replaces")
     p.add_argument("--jdbc-url", required=True)
     p.add_argument("--table", required=True)
@@ -43,7 +47,12 @@ def main(argv: list[str] | None = None) -> int:
     properties = dict(kv.split("=", 1) for kv in args.jdbc_property)
     target = JdbcTarget(args.jdbc_url, args.table, properties, args.max_connections)
     spark = SparkSession.builder.appName(f"cinelake-{args.command}").getOrCreate()
-    lines = spark.read.parquet(args.dump_lines).select("file", "lineNo", "line")
+    if args.dump_files:
+        lines = read_dump_files(spark, args.dump_files)
+        for rejected in rejected_files(lines).toLocalIterator():
+            print(f"not loaded, its header does not match: {rejected.file}", file=sys.stderr)
+    else:
+        lines = spark.read.parquet(args.dump_lines).select("file", "lineNo", "line")
     if args.command == "full-load":
         jobs.full_load(spark, lines, args.lake, target, args.partition_by)
         return 0
