@@ -1,67 +1,109 @@
 """Toxicity of documents by their nearest labelled examples.
 
-Texts are compared by the TF-IDF cosine over the words that mark toxic
-examples. The examples are kept in an inverted index cut into blocks, with the
-highest weight of each word per block, so that blocks which cannot hold a
-nearer example are never scored, and the result is exact.
+Texts are compared by the TF-IDF cosine over all their words, in which the
+words that mark toxic examples weigh more. So do beginnings of words that mark
+them, as they let the forms of a word count together. The examples are kept in
+an inverted index cut into blocks. Words that many examples have are only added
+up for blocks that can hold a nearer example, by the highest weight of each such
+word per block, and the result is exact.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm.tables import fold, labelled_sample, read_table, words
+from cinelake.llm.tables import checkpointed, fold, labelled_sample, read_table, words
 
 #: The most labelled documents that become examples.
 EXAMPLES = 10_000
 BLOCK_EXAMPLES = 64
 NEIGHBOURS = 15
-STEM_BYTES = 4
+#: Words that more than this share of the examples have are scored block by block.
+COMMON_SHARE = 0.2
+#: Blocks that are scored first, to learn which cosine the others must reach.
+FIRST_BLOCKS = 8
+#: Bytes of the word beginnings that are tried beside the whole words.
+SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 12
+#: How many times its IDF a word weighs that marks toxic examples.
+MARKING_WEIGHT = 10
 #: Weight of the examples' overall share of toxic texts beside the neighbours' votes, whose weights are cosines.
 PRIOR_WEIGHT = 0.25
 TOXIC_SCORE = 0.5
 
 
-def stems(text: str | None) -> list[bytes]:
-    """The words of a text cut to their first bytes, so that the forms of a word count together."""
-    return [w[:STEM_BYTES] for w in words(text)]
+def terms(text: str | None, beginnings: dict[bytes, list[bytes]]) -> Counter[bytes]:
+    """How often a text has each word, and each of the given beginnings, written with a star, in longer words.
 
+    The beginnings are listed by their first ``SHORTEST_BEGINNING`` bytes.
+    """
+    found = Counter(words(text))
+    for word, n in list(found.items()):
+        for beginning in beginnings.get(word[:SHORTEST_BEGINNING], ()):
+            if len(word) > len(beginning) and word.startswith(beginning):
+                found[beginning + b"*"] += n
+    return found
 
-class ExampleIndex:
-    """Labelled examples by word, in blocks, with each block's highest weight of every word."""
 
-    def __init__(self, idf: dict[bytes, float], examples: list[tuple[int, dict[bytes, int], int]]):
-        self.idf = idf
-        vectors = [(i, self.vector(counts), label) for i, counts, label in examples]
-        silent = [label for _, v, label in vectors if not v]
+class ExampleIndex:
+    """Labelled examples by term, in blocks, with each block's highest weight of every common term."""
+
+    def __init__(
+        self,
+        weights: dict[bytes, float],
+        examples: Iterable[tuple[int, dict[bytes, int], int]],
+        beginnings: dict[bytes, list[bytes]] | None = None,
+    ):
+        self.weights = weights
+        self.beginnings = beginnings or {}
+        self.numbers = {w: i for i, w in enumerate(weights)}
+        telling, silent = [], []
+        for i, counts, label in examples:
+            vector = self.vector(counts)
+            if vector:
+                numbers = np.array([self.numbers[w] for w in vector], np.int32)
+                values = np.array(list(vector.values()))
+                telling.append((numbers[np.argsort(-values, kind="stable")[:8]].tolist(), i, label, numbers, values))
+            else:
+                silent.append(label)
         self.silent_share = sum(silent) / len(silent) if silent else 0.0
         # Examples of like words go to the same blocks, which makes their highest weights tell more.
-        telling = sorted((v for v in vectors if v[1]), key=lambda x: (sorted(x[1], key=x[1].get, reverse=True), x[0]))
-        self.ids = np.array([i for i, _, _ in telling], np.int64)
-        self.labels = np.array([label for _, _, label in telling], np.int64)
-        self.share = float(self.labels.mean()) if len(telling) else 0.0
+        telling.sort(key=lambda x: x[:2])
+        self.ids = np.array([x[1] for x in telling], np.int64)
+        self.labels = np.array([x[2] for x in telling], np.int64)
+        self.share = float(self.labels.mean()) if telling else 0.0
         self.blocks = -(-len(telling) // BLOCK_EXAMPLES)
-        self.highest = {w: np.zeros(self.blocks) for w in idf}
-        self.postings: list[dict[bytes, tuple[np.ndarray, np.ndarray]]] = []
-        for block in range(self.blocks):
-            lists: dict[bytes, list[tuple[int, float]]] = {}
-            for at, (_, vector, _) in enumerate(telling[block * BLOCK_EXAMPLES :][:BLOCK_EXAMPLES]):
-                for word, weight in vector.items():
-                    lists.setdefault(word, []).append((at, weight))
-            for word, entries in lists.items():
-                self.highest[word][block] = max(weight for _, weight in entries)
-            self.postings.append({w: (np.array([a for a, _ in e]), np.array([x for _, x in e])) for w, e in lists.items()})
+        if not telling:
+            return
+        numbers, values = np.concatenate([x[3] for x in telling]), np.concatenate([x[4] for x in telling])
+        places = np.repeat(np.arange(len(telling), dtype=np.int32), [len(x[3]) for x in telling])
+        held = np.bincount(numbers, minlength=len(weights))
+        common = np.flatnonzero(held > COMMON_SHARE * len(telling))
+        self.common = np.full(len(weights), -1, np.int32)
+        self.common[common] = np.arange(len(common))
+        dense = self.common[numbers] >= 0
+        table = np.zeros((self.blocks * BLOCK_EXAMPLES, len(common)))
+        table[places[dense], self.common[numbers[dense]]] = values[dense]
+        self.table = table.reshape(self.blocks, BLOCK_EXAMPLES, len(common))
+        self.highest = self.table.max(axis=1)
+        numbers, places, values = numbers[~dense], places[~dense], values[~dense]
+        order = np.argsort(numbers, kind="stable")
+        self.places, self.values = places[order], values[order]
+        self.ends = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(weights)))])
 
     def vector(self, counts: dict[bytes, int]) -> dict[bytes, float]:
-        """TF-IDF weights of the marking words, scaled to length one."""
-        weights = {w: math.sqrt(n) * self.idf[w] for w, n in counts.items() if w in self.idf}
+        """TF-IDF weights of the terms, scaled to length one.
+
+        Terms that no example has are left out. They would make all cosines of a
+        text smaller in the same proportion.
+        """
+        weights = {w: math.sqrt(n) * self.weights[w] for w, n in counts.items() if w in self.weights}
         length = math.sqrt(sum(x * x for x in weights.values()))
         return {w: x / length for w, x in weights.items()} if length else {}
 
@@ -69,17 +111,30 @@ class ExampleIndex:
         """The ``k`` highest positive cosines, with the examples' places in the index."""
         if not vector or not self.blocks:
             return []
-        bounds = sum(x * self.highest[w] for w, x in vector.items())
+        numbers, asked = np.array([self.numbers[w] for w in vector]), np.array(list(vector.values()))
+        common = self.common[numbers]
+        often = np.zeros(self.table.shape[2])
+        often[common[common >= 0]] = asked[common >= 0]
+        numbers, asked = numbers[common < 0], asked[common < 0]
+        scores = np.zeros(self.blocks * BLOCK_EXAMPLES)
+        if len(numbers):
+            starts, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+            entries = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+            scores = np.bincount(self.places[entries], self.values[entries] * np.repeat(asked, lengths), len(scores))
+        scores = scores.reshape(self.blocks, BLOCK_EXAMPLES)
+        bounds = scores.max(axis=1) + self.highest @ often
+        order = np.argsort(-bounds, kind="stable")
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or (len(best) == k and bounds[block] <= best[-1][0]):
+        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            # The margin is for rounding, as bounds and cosines are added up in different orders.
+            blocks = blocks[bounds[blocks] > (best[-1][0] - 1e-9 if len(best) == k else 0)]
+            if not len(blocks):
                 break
-            scores = np.zeros(BLOCK_EXAMPLES)
-            for word, x in vector.items():
-                if word in self.postings[block]:
-                    at, weights = self.postings[block][word]
-                    scores[at] += x * weights
-            found = [(scores[i], block * BLOCK_EXAMPLES + i) for i in np.flatnonzero(scores).tolist()]
+            cosines = (scores[blocks] + self.table[blocks] @ often).ravel()
+            places = (blocks[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).ravel()
+            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+            near = np.flatnonzero((cosines >= least) & (cosines > 0))
+            found = list(zip(cosines[near].tolist(), places[near].tolist()))
             best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
         return best
 
@@ -93,53 +148,62 @@ class ExampleIndex:
         return float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[places].tolist()
 
 
-def marking_words(sample: DataFrame) -> list[bytes]:
-    """Stems that more toxic examples have than others, beyond chance; texts that repeat count once.
+def marking_terms(sample: DataFrame) -> list[bytes]:
+    """Words, and beginnings of words with a star, that more toxic examples have than others, beyond chance.
 
-    Less than one of n stems is expected to exceed a chi-squared statistic of
-    2 ln n by chance. Twice that is asked for, as near copies of a toxic example
-    repeat its other words too.
+    Texts that repeat count once. Less than one of n terms is expected to exceed
+    a chi-squared statistic of 2 ln n by chance. Twice that is asked for, as near
+    copies of a toxic example repeat its other words too.
     """
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(w, label) for text, label in zip(batch["text"], batch["label"]) for w in set(stems(text))]
-            yield pd.DataFrame(found, columns=["word", "label"])
+            has, both = Counter(), Counter()
+            for text, label in zip(batch["text"], batch["label"]):
+                found = set(words(text))
+                lengths = range(SHORTEST_BEGINNING, LONGEST_BEGINNING + 1)
+                found |= {w[:n] + b"*" for w in found for n in lengths if n < len(w)}
+                has.update(found)
+                if label:
+                    both.update(found)
+            yield pd.DataFrame({"term": list(has), "has": list(has.values()), "both": [both[t] for t in has]})
 
     sample = sample.dropDuplicates(["text", "label"])
     totals = sample.agg(F.count("*").alias("all"), F.sum("label").alias("toxic")).first()
     n, toxic = totals["all"], totals["toxic"] or 0
     if not 0 < toxic < n:
         return []
-    counted = (
+    counted = checkpointed(
         sample.select("text", "label")
-        .mapInPandas(spread, "word binary, label int")
-        .groupBy("word")
-        .agg(F.count("*").cast("double").alias("has"), F.sum("label").cast("double").alias("both"))
+        .mapInPandas(spread, "term binary, has long, both long")
+        .groupBy("term")
+        .agg(F.sum("has").cast("double").alias("has"), F.sum("both").cast("double").alias("both"))
         .where("has > 1")
     )
     tried = counted.count()
     excess = F.col("both") * n - F.col("has") * toxic
     statistic = excess * excess * n / (F.col("has") * (n - F.col("has") + 1e-9) * toxic * (n - toxic))
     marking = counted.where((F.col("both") > F.col("has") / 2) & (excess > 0) & (statistic > 4 * math.log(max(2, tried))))
-    return sorted(bytes(r["word"]) for r in marking.select("word").collect())
+    return sorted(bytes(r["term"]) for r in marking.select("term").collect())
 
 
-def inverse_frequencies(docs: DataFrame, vocabulary: list[bytes]) -> dict[bytes, float]:
-    """The IDF of the marking words over all documents."""
+def inverse_frequencies(
+    docs: DataFrame, vocabulary: Iterable[bytes], beginnings: dict[bytes, list[bytes]]
+) -> dict[bytes, float]:
+    """The IDF of the vocabulary's terms over all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(frozenset(vocabulary))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, found, documents = shared.value, Counter(), 0
         for batch in batches:
             for text in batch["text"]:
-                found.update(known.intersection(stems(text)))
+                found.update(known.intersection(terms(text, beginnings)))
             documents += len(batch)
-        yield pd.DataFrame([(b"", documents), *found.items()], columns=["word", "documents"])
+        yield pd.DataFrame([(b"", documents), *found.items()], columns=["term", "documents"])
 
-    counted = docs.select("text").mapInPandas(count, "word binary, documents long").groupBy("word").agg(F.sum("documents"))
-    having = {bytes(r[0]): r[1] for r in counted.collect()}
-    return {w: math.log((1 + having.get(b"", 0)) / (1 + having.get(w, 0))) + 1 for w in vocabulary}
+    counted = docs.select("text").mapInPandas(count, "term binary, documents long").groupBy("term").agg(F.sum("documents"))
+    having = dict(zip(*(column.to_pylist() for column in counted.toArrow().columns)))
+    return {w: math.log((1 + having.get(b"", 0)) / (1 + having.get(w, 0))) + 1 for w in sorted(vocabulary)}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: int = EXAMPLES) -> ExampleIndex:
@@ -147,32 +211,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: int = EXAMPLES) -> E
     known = labels.where((fold("doc_id", 5) > 0) & F.col("toxic").isin(0, 1)).select(
         "doc_id", F.col("toxic").cast("int").alias("label")
     )
-    sample = labelled_sample(docs, known, bound)
-    vocabulary = marking_words(sample)
-    idf = inverse_frequencies(docs, vocabulary)
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = [Counter(w for w in stems(t) if w in idf) for t in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "words": [list(c) for c in counts],
-                    "counts": [list(c.values()) for c in counts],
-                    "label": batch["label"],
-                }
-            )
-
-    rows = sample.mapInPandas(counted, "doc_id long, words array<binary>, counts array<int>, label int").collect()
-    examples = [(r["doc_id"], dict(zip(map(bytes, r["words"]), r["counts"])), r["label"]) for r in rows]
-    return ExampleIndex(idf, sorted(examples, key=lambda x: x[0]))
+    sample = checkpointed(labelled_sample(docs, known, bound))
+    marking = marking_terms(sample)
+    beginnings: dict[bytes, list[bytes]] = {}
+    for term in marking:
+        if term.endswith(b"*"):
+            beginnings.setdefault(term[:SHORTEST_BEGINNING], []).append(term[:-1])
+    examples = sample.select("doc_id", "text", "label").toArrow().sort_by("doc_id")
+    ids, texts, toxic = examples.columns
+    vocabulary = {term for text in texts for term in terms(text.as_py(), beginnings)}
+    weights = inverse_frequencies(docs, vocabulary, beginnings)
+    for term in vocabulary.intersection(marking):
+        weights[term] *= MARKING_WEIGHT
+    counted = ((i.as_py(), terms(text.as_py(), beginnings), label.as_py()) for i, text, label in zip(ids, texts, toxic))
+    return ExampleIndex(weights, counted, beginnings)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
     """Add ``score`` and ``evidence``, the ids of the nearest examples, replacing columns of these names.
 
-    A text without marking words, also an empty or null one, scores as the
-    labelled examples without them, and has no evidence.
+    A text without a word of the examples, also an empty or null one, scores as
+    the labelled examples without words, and has no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -180,7 +239,7 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") ->
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         examples = shared.value
         for texts in batches:
-            judged = [examples.judge(Counter(w for w in stems(t) if w in examples.idf)) for t in texts]
+            judged = [examples.judge(terms(t, examples.beginnings)) for t in texts]
             yield pd.DataFrame(judged, columns=["score", "evidence"])
 
     found = docs.select("*", score(F.col(text)).alias("__judged"))

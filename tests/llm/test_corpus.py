@@ -115,6 +115,14 @@ def test_toxicity_on_held_out_documents(labelled, odd_docs):
     assert toxicity.score_toxicity(odd_docs, nothing).where("score = 0").count() == odd_docs.count()
 
 
+def test_toxic_words_with_a_common_beginning_are_told_apart(spark):
+    # Made-up words: the toxic and the harmless ones differ only after their fourth letter.
+    rows = [(i, f"{words_of(40, i)} {'contralum' if i % 8 else 'contrabix'} end", int(i % 8 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs.where(quality.fold("doc_id", 5) == 0), toxicity.fit_toxicity(docs, docs)).toPandas()
+    assert ((scored["score"] >= toxicity.TOXIC_SCORE) == (scored["toxic"] == 1)).all()
+
+
 def test_block_bounds_keep_the_nearest_examples_exact():
     picked = random.Random(5)
     terms = [bytes([c]) for c in range(97, 117)]
