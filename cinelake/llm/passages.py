@@ -16,7 +16,7 @@ from cinelake.llm.tables import checkpointed, read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Shorter paragraphs (headings, licence lines, common phrases) are left alone.
+#: Shorter passages (headings, licence lines, common phrases) are left alone.
 LEAST_WORDS = 50
 #: With 4 hashes a band, 18 bands miss a pair of similarity 0.8 about once in 14,000 times.
 BANDS, BAND_HASHES = 18, 4
@@ -27,12 +27,46 @@ _PARAGRAPH = re.compile(r"[^\n]+")
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 62, BANDS * BAND_HASHES).astype(np.uint64) | np.uint64(1)
 
 
-def paragraphs(text: str | None) -> Iterator[tuple[int, int, list[bytes]]]:
-    """``(start, end, words)`` of every line with enough words; ASCII letters are lower-cased."""
+def paragraphs(text: str | None) -> Iterator[tuple[int, int, list[bytes], bool]]:
+    """``(start, end, words, whole)`` of every long enough line, run of shorter lines, and part of such a run.
+
+    ASCII letters are lower-cased. From every line of a run, a part reaches to
+    the line that completes ``LEAST_WORDS``, so that a passage is found among
+    whatever other lines it stands. Parts overlap, so they are not ``whole``:
+    they are to be compared exactly, or neighbours would count as near copies.
+    """
+    run: list[tuple[int, int, list[bytes]]] = []
     for m in _PARAGRAPH.finditer(text or ""):
         words = m[0].encode().lower().split()
         if len(words) >= LEAST_WORDS:
-            yield m.start(), m.end(), words
+            yield from _short_lines(run)
+            yield m.start(), m.end(), words, True
+            run = []
+        elif words:
+            run.append((m.start(), m.end(), words))
+    yield from _short_lines(run)
+
+
+def _short_lines(run: list[tuple[int, int, list[bytes]]]) -> Iterator[tuple[int, int, list[bytes], bool]]:
+    words = [w for line in run for w in line[2]]
+    if len(words) < LEAST_WORDS:
+        return
+    yield run[0][0], run[-1][1], words, True
+    last, first_word, end_word = 0, 0, 0
+    seen: dict[bytes, int] = {}
+    for start, _, line in run:
+        while end_word - first_word < LEAST_WORDS and last < len(run):
+            end_word += len(run[last][2])
+            last += 1
+        if end_word - first_word < LEAST_WORDS:
+            return
+        part, end = words[first_word:end_word], run[last - 1][1]
+        key = b" ".join(part)
+        # A line that repeats at once makes equal parts that overlap, which are no copies of each other.
+        if len(part) < len(words) and seen.get(key, 0) <= start:
+            seen[key] = end
+            yield start, end, part, False
+        first_word += len(line)
 
 
 def bands(words: list[bytes]) -> np.ndarray:
@@ -77,6 +111,9 @@ def similar_links(texts: list[bytes]) -> list[tuple[int, int]]:
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every paragraph of at least 50 words that occurs again, exactly or nearly, in ``docs``.
 
+    A paragraph is a line or a run of shorter lines. Parts of such a run that
+    occur again exactly have rows too, which overlap each other.
+
     Returns ``doc_id, start, n_chars, passage, n_copies, first_doc_id, repeated``:
     where the paragraph stands in code points, the group of passages that are
     connected by similarities of at least 0.8, the group's size, the smallest
@@ -89,16 +126,16 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (i, start, end - start, xxhash.xxh3_128_digest(b" ".join(words)), bands(words))
+                (i, start, end - start, xxhash.xxh3_128_digest(b" ".join(words)), bands(words) if whole else None)
                 for i, t in zip(batch["doc_id"].astype("Int64"), batch["text"])
-                for start, end, words in paragraphs(t)
+                for start, end, words, whole in paragraphs(t)
             ]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "n_chars", "digest", "bands"])
 
     found = checkpointed(
         source.mapInPandas(signed, "doc_id long, start int, n_chars int, digest binary, bands array<long>")
     )
-    distinct = found.groupBy("digest").agg(F.first("bands").alias("bands"))
+    distinct = found.groupBy("digest").agg(F.first("bands", ignorenulls=True).alias("bands"))
     keys = distinct.select("digest", F.posexplode("bands").alias("band", "key"))
     collisions = keys.groupBy("band", "key").agg(F.min("digest").alias("least"), F.count("*").alias("n")).where("n > 1")
     candidates = checkpointed(
@@ -134,7 +171,8 @@ def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = {xxhash.xxh3_128_digest(w): w for t in batch["text"] for w in (b" ".join(p[2]) for p in paragraphs(t))}
+            whole = (b" ".join(p[2]) for t in batch["text"] for p in paragraphs(t) if p[3])
+            rows = {xxhash.xxh3_128_digest(w): w for w in whole}
             yield pd.DataFrame({"digest": list(rows), "words": list(rows.values())})
 
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / PARAGRAPHS_AT_ONCE).cast("int").alias("parts"))

@@ -182,6 +182,17 @@ def test_shared_passages(spark, odd_docs):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_shared_passages_over_short_lines(spark):
+    lines = lambda size, seed: "\n".join(words_of(10, seed * 100 + i) for i in range(size))
+    shared, verse = lines(7, 1), lines(12, 2)
+    rows = [(1, f"{lines(4, 3)}\n{shared}\n{lines(5, 4)}"), (2, f"{lines(9, 5)}\n{shared}"), (3, verse), (4, verse.replace(verse.split()[55], "changed"))]
+    rows += [(5, lines(20, 6)), (6, "\n".join(["again and again"] * 20))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    covered = {i: (min(r["start"] for r in found if r["doc_id"] == i), max(r["start"] + r["n_chars"] for r in found if r["doc_id"] == i)) for i in (1, 2, 3, 4)}
+    assert {r["doc_id"] for r in found} == {1, 2, 3, 4} and {r["doc_id"] for r in found if r["repeated"]} == {2, 4}
+    assert all(rows[i - 1][1][slice(*covered[i])] == shared for i in (1, 2)) and covered[4] == (0, len(rows[3][1]))
+
+
 def test_groups_compared_in_parts_keep_their_links(spark, monkeypatch):
     base = words_of(120, 9).split()
     rows = [(i, " ".join([*base[: i * 3], "new", *base[i * 3 :]])) for i in range(30)]
