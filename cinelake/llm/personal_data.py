@@ -118,7 +118,7 @@ def _scan(docs: DataFrame) -> DataFrame:
     """Per row: ``spans`` of known form, and ``values``, known and other, with their patterns."""
 
     @F.pandas_udf(
-        "spans array<struct<start:int,end:int,kind:int>>, "
+        "spans array<struct<start:int,kind:int,end:int>>, "
         "values array<struct<start:int,end:int,known:boolean,value:string,patterns:array<string>>>"
     )
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -182,7 +182,7 @@ def learnt_values(values: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, spans)`` for every row of ``(doc_id, text)``, repeated rows included.
 
-    ``spans`` is an array of ``(start, end, kind)`` in code points, the end
+    ``spans`` is an array of ``(start, kind, end)`` in code points, the end
     exclusive, ordered by start and kind; the kind is a number into ``KINDS``,
     or the next one for what patterns found. Null and empty texts have none.
     """
@@ -192,9 +192,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         values.where("NOT known")
         .join(learnt_values(values), "value")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "end", F.lit(len(KINDS)).alias("kind"))).alias("learnt"))
+        .agg(F.collect_list(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).alias("learnt"))
     )
-    both = F.concat("spans", F.coalesce("learnt", F.array().cast("array<struct<start:int,end:int,kind:int>>")))
+    both = F.concat("spans", F.coalesce("learnt", F.array().cast("array<struct<start:int,kind:int,end:int>>")))
     return scanned.join(learnt, "row", "left").select("doc_id", "text_hash", F.array_sort(both).alias("spans"))
 
 
@@ -233,6 +233,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
     )
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{n}") for k, n in enumerate(KINDS)]
+    of_kind = lambda number: F.filter("spans", lambda s: s["kind"] == number)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     base = F.filter("spans", lambda s: s["kind"] < len(KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """The document operators against plain versions of themselves, on small made-up tables with odd rows."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -162,6 +163,25 @@ def test_known_forms_equal_plain_patterns():
     assert personal_data._is_card("4111 1111 1111 1111") and not personal_data._is_card("4111 1111 1111 1112")
 
 
+def test_personal_data_report_equals_plain_patterns(spark, tmp_path):
+    # Made-up addresses and numbers; some stand at the start of an e-mail address.
+    texts = ["1.2.3.4@host.com", "4111111111111111@host.com", "call +1 (555) 555-1234 or a@b.cd, c@d.ef", "9.9.9.9 and 4111 1111 1111 1111", "256.1.1.1", "", None, "é x@y.z"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) <= 255 for p in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", personal_data._is_card),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 10 <= len(re.sub("[^0-9]", "", x)) <= 15),
+    }
+    expected = {}
+    for i, text in enumerate(texts):
+        found = [(m.start(), k, m.end()) for k, (p, holds) in enumerate(forms.values()) for m in re.finditer(p, text or "") if holds(m[0])]
+        listed = ",".join(f"{list(forms)[k]}:{a}:{b}" for a, k, b in sorted(found))
+        expected[i] = (*[sum(k == n for _, k, _ in found) for n in range(4)], hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert {r["doc_id"]: tuple(r)[1:] for r in personal_data.document_personal_data(spark, str(tmp_path)).collect()} == expected
+    assert expected[0][:2] == expected[1][:3:2] == (1, 1) and expected[2][:4] == (2, 0, 0, 1)
+
+
 def test_patterns_find_values_of_unknown_form(spark, odd_docs):
     # Made-up addresses and badge numbers, which stand in the same places.
     rows = [(30 + i, f"please write to u{i}@mail.example today") for i in range(20)]
