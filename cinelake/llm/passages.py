@@ -1,14 +1,25 @@
-"""Passages that documents share, exactly or nearly, found paragraph by paragraph with MinHash bands."""
+"""Passages that documents share, exactly or nearly, wherever they stand in a text.
+
+Line breaks say little about where a copied passage starts, so texts are cut at
+words that stand out among their neighbours. As this depends on a few words
+only, a passage is cut at the same places in every document that has it. The cuts
+give two kinds of paragraphs. Long ones follow each other and are compared
+nearly: MinHash bands over word shingles propose pairs, whose exact Jaccard
+similarity decides. Short ones start at every cut, overlap, and are compared
+exactly, which finds passages too short to hold a long paragraph.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
@@ -16,81 +27,178 @@ from cinelake.llm.tables import checkpointed, read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Shorter passages (headings, licence lines, common phrases) are left alone.
-LEAST_WORDS = 50
-#: With 4 hashes a band, 18 bands miss a pair of similarity 0.8 about once in 14,000 times.
-BANDS, BAND_HASHES = 18, 4
+#: The shortest passages that are looked for, and the fewest words of a paragraph. Of a passage of 50 words there are
+#: nearly always 30 between two of its cuts.
+PASSAGE_WORDS, LEAST_WORDS = 50, 30
+#: A cut's hash is the smallest among so many on either side, for short and for long paragraphs.
+NEAR_CUTS, FAR_CUTS = 5, 24
+#: With 3 hashes a band, 10 bands miss a pair of similarity 0.8 about once in 1,300 times.
+BANDS, BAND_HASHES = 10, 3
 #: Distinct paragraphs that one task compares; larger groups are compared part against part.
-PARAGRAPHS_AT_ONCE = 4000
+PARAGRAPHS_AT_ONCE = 500
 
-_PARAGRAPH = re.compile(r"[^\n]+")
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 62, BANDS * BAND_HASHES).astype(np.uint64) | np.uint64(1)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_SEEDS = np.random.default_rng(7).integers(0, 1 << 32, (BANDS * BAND_HASHES, 1), np.uint32) | np.uint32(1)
+_SPACE = re.compile(r"[\x20\x09-\x0D]")
+#: Code points taken apart into words at once; a word that crosses the border is taken whole.
+_SLICE = 1 << 20
 
 
-def paragraphs(text: str | None) -> Iterator[tuple[int, int, list[bytes], bool]]:
-    """``(start, end, words, whole)`` of every long enough line, run of shorter lines, and part of such a run.
+class Words(NamedTuple):
+    """The words of a text: where each starts and ends in code points, and its hash, with A-Z lower-cased."""
 
-    ASCII letters are lower-cased. From every line of a run, a part reaches to
-    the line that completes ``LEAST_WORDS``, so that a passage is found among
-    whatever other lines it stands. Parts overlap, so they are not ``whole``:
-    they are to be compared exactly, or neighbours would count as near copies.
-    """
-    run: list[tuple[int, int, list[bytes]]] = []
-    for m in _PARAGRAPH.finditer(text or ""):
-        words = m[0].encode().lower().split()
-        if len(words) >= LEAST_WORDS:
-            yield from _short_lines(run)
-            yield m.start(), m.end(), words, True
-            run = []
-        elif words:
-            run.append((m.start(), m.end(), words))
-    yield from _short_lines(run)
-
-
-def _short_lines(run: list[tuple[int, int, list[bytes]]]) -> Iterator[tuple[int, int, list[bytes], bool]]:
-    words = [w for line in run for w in line[2]]
-    if len(words) < LEAST_WORDS:
-        return
-    yield run[0][0], run[-1][1], words, True
-    last, first_word, end_word = 0, 0, 0
-    seen: dict[bytes, int] = {}
-    for start, _, line in run:
-        while end_word - first_word < LEAST_WORDS and last < len(run):
-            end_word += len(run[last][2])
-            last += 1
-        if end_word - first_word < LEAST_WORDS:
-            return
-        part, end = words[first_word:end_word], run[last - 1][1]
-        key = b" ".join(part)
-        # A line that repeats at once makes equal parts that overlap, which are no copies of each other.
-        if len(part) < len(words) and seen.get(key, 0) <= start:
-            seen[key] = end
-            yield start, end, part, False
-        first_word += len(line)
-
-
-def bands(words: list[bytes]) -> np.ndarray:
-    """One hash for each band of the paragraph's MinHash signature over its word shingles."""
-    word = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
-    shingles = np.zeros(len(word) - SHINGLE_WORDS + 1, np.uint64)
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+
+
+class Paragraphs(NamedTuple):
+    """Paragraphs by the first word and the word after the last."""
+
+    first: np.ndarray
+    end: np.ndarray
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * _MIX
+    return values ^ (values >> np.uint64(29))
+
+
+def words_of(text: str) -> Words:
+    parts, at = [], 0
+    while at < len(text):
+        border = _SPACE.search(text, at + _SLICE)
+        end = border.start() if border else len(text)
+        parts.append(_words(text[at:end], at))
+        at = end
+    return Words(*map(np.concatenate, zip(*parts))) if parts else _words("", 0)
+
+
+def _words(text: str, offset: int) -> Words:
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    space = (points == 0x20) | ((points >= 0x09) & (points <= 0x0D))
+    edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return Words(starts, ends, np.zeros(0, np.uint64))
+    points = np.where((points >= 65) & (points <= 90), points + np.uint32(32), points)
+    lengths = ends - starts
+    # A word's hash is a polynomial in its code points, all words' being added up at once.
+    powers = np.cumprod(np.full(lengths.max(), _MIX))
+    letters = points[~space] * powers[np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)]
+    return Words(starts + offset, ends + offset, _mixed(np.add.reduceat(letters, np.cumsum(lengths) - lengths)))
+
+
+def cuts(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """The words at which to cut: those whose hash with the next word is the smallest within ``reach`` words."""
+    pairs = _mixed(hashes[:-1] ^ _mixed(hashes[1:]))
+    size = 2 * reach + 1
+    if len(pairs) < size:
+        return np.zeros(0, np.int64)
+    # Minima over twice as many neighbours at a time, until they cover the reach.
+    least, covered = pairs, 1
+    while covered < size:
+        step = min(covered, size - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return np.flatnonzero(pairs[reach : len(pairs) - reach] == least) + reach
+
+
+def long_paragraphs(hashes: np.ndarray) -> Paragraphs:
+    """From each far cut to the next, the text's start and end being cuts too; those with too few words are left out."""
+    edges = np.concatenate([[0], cuts(hashes, FAR_CUTS), [len(hashes)]])
+    enough = np.diff(edges) >= LEAST_WORDS
+    return Paragraphs(edges[:-1][enough], edges[1:][enough])
+
+
+def short_paragraphs(hashes: np.ndarray) -> Paragraphs:
+    """From each near cut to the first one that completes the fewest words of a paragraph."""
+    edges = cuts(hashes, NEAR_CUTS)
+    ends = np.searchsorted(edges, edges + LEAST_WORDS)
+    first = edges[ends < len(edges)]
+    return Paragraphs(first, edges[ends[: len(first)]])
+
+
+def bands(hashes: np.ndarray, paragraphs: Paragraphs) -> np.ndarray:
+    """For each paragraph, one key for each band of its MinHash signature over word shingles."""
+    count = len(hashes) - SHINGLE_WORDS + 1
+    shingles = np.zeros(count, np.uint64)
     for i in range(SHINGLE_WORDS):
-        shingles = (shingles ^ word[i : len(word) - SHINGLE_WORDS + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        shingles ^= shingles >> np.uint64(29)
-    least = np.array([(shingles * seed).min() for seed in _SEEDS]).reshape(BANDS, BAND_HASHES)
-    return np.array([xxhash.xxh3_64_intdigest(b.tobytes(), i) for i, b in enumerate(least)], np.uint64).view(np.int64)
+        shingles = _mixed(shingles ^ hashes[i : i + count])
+    shingles = (shingles >> np.uint64(32)).astype(np.uint32)
+    # Every other sum is over the words between two paragraphs' shingles, and of no use.
+    edges = np.stack([paragraphs.first, paragraphs.end - SHINGLE_WORDS + 1], axis=1).ravel()
+    edges = edges[:-1] if edges[-1] == count else edges
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(paragraphs.first), axis=1)
+    for i in range(BAND_HASHES):
+        least = [np.minimum.reduceat(shingles * seed, edges)[::2] for seed in _SEEDS[i::BAND_HASHES]]
+        keys = _mixed(keys ^ np.stack(least))
+    return keys.T.view(np.int64)
 
 
-def similar_links(texts: list[bytes]) -> list[tuple[int, int]]:
-    """Links that connect all texts of an exact Jaccard similarity of at least 0.8, as few as do so.
+def _apart(digests: list[bytes], paragraphs: Paragraphs) -> tuple[list[int], list[bool]]:
+    """Which paragraphs of a text to keep, and which of those repeat an earlier one.
+
+    Of equal ones that overlap, as in a text that goes round in circles, only the first is kept.
+    """
+    kept, again, ends = [], [], {}
+    for i, (digest, first, end) in enumerate(zip(digests, paragraphs.first.tolist(), paragraphs.end.tolist())):
+        last = ends.get(digest)
+        if last is None or last <= first:
+            ends[digest] = end
+            kept.append(i)
+            again.append(last is not None)
+    return kept, again
+
+
+def _signed(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    """The paragraphs of some documents as rows of ``PARAGRAPH_COLUMNS``."""
+    rows, places, digests, repeats, keys, widths = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.int64)], [], [], [], []
+    for row, text in enumerate(texts):
+        words = words_of(text.as_py() or "")
+        if len(words.hashes) < PASSAGE_WORDS:
+            continue
+        hashed = words.hashes.tobytes()
+        for kind, paragraphs in enumerate((long_paragraphs(words.hashes), short_paragraphs(words.hashes))):
+            if not len(paragraphs.first):
+                continue
+            borders = zip((8 * paragraphs.first).tolist(), (8 * paragraphs.end).tolist())
+            found = [xxhash.xxh3_128_digest(hashed[a:b], kind) for a, b in borders]
+            kept, again = _apart(found, paragraphs)
+            digests += [found[i] for i in kept]
+            repeats += again
+            rows.append(np.full(len(kept), row))
+            places.append(np.stack([words.starts[paragraphs.first[kept]], words.ends[paragraphs.end[kept] - 1]]))
+            keys += [bands(words.hashes, paragraphs)[kept].ravel()] if kind == 0 else []
+            widths.append(np.full(len(kept), 0 if kind else BANDS))
+    starts, ends = np.concatenate(places, axis=1)
+    lists = np.concatenate([[0], *widths]).cumsum().astype(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [
+            ids.take(pa.array(np.concatenate(rows))),
+            pa.array(starts, pa.int32()),
+            pa.array(ends - starts, pa.int32()),
+            pa.array(digests, pa.binary()),
+            pa.array(repeats, pa.bool_()),
+            pa.ListArray.from_arrays(lists, np.concatenate([np.zeros(0, np.int64), *keys])),
+        ],
+        [c.split()[0] for c in PARAGRAPH_COLUMNS.split(", ")],
+    )
+
+
+PARAGRAPH_COLUMNS = "doc_id long, start int, n_chars int, digest binary, again boolean, bands array<long>"
+
+
+def similar_links(texts: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all texts, given by word hashes, of an exact Jaccard similarity of at least 0.8; as few as do so.
 
     The shared shingles of a text with all others are counted at once from the
     lists of texts that hold each shingle.
     """
-    numbers: dict[tuple, int] = {}
+    numbers: dict[bytes, int] = {}
     sets = []
     for text in texts:
-        words = text.split()
-        grams = {tuple(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)}
+        words = text.tobytes()
+        grams = {words[i : i + 8 * SHINGLE_WORDS] for i in range(0, len(words) - 8 * (SHINGLE_WORDS - 1), 8)}
         sets.append(np.array([numbers.setdefault(g, len(numbers)) for g in grams]))
     sizes = np.array([len(s) for s in sets])
     holders = np.repeat(np.arange(len(sets)), sizes)
@@ -109,71 +217,91 @@ def similar_links(texts: list[bytes]) -> list[tuple[int, int]]:
 
 
 def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every paragraph of at least 50 words that occurs again, exactly or nearly, in ``docs``.
+    """The passages of ``docs`` that other documents have too, exactly or nearly.
 
-    A paragraph is a line or a run of shorter lines. Parts of such a run that
-    occur again exactly have rows too, which overlap each other.
+    Every passage of at least 50 words is looked for, wherever it stands; shared
+    runs of 30 to 49 words may be found as well. A passage is as long as the
+    paragraphs in it that are shared, so it may lack some words at either end.
 
-    Returns ``doc_id, start, n_chars, passage, n_copies, first_doc_id, repeated``:
-    where the paragraph stands in code points, the group of passages that are
-    connected by similarities of at least 0.8, the group's size, the smallest
-    document id with it, and whether the paragraph is to be removed, which is
-    all but the first of its group by document id and place. Documents without
-    such paragraphs, null and empty texts have no rows; a null id sorts first.
+    Returns ``doc_id, start, n_chars, n_copies, first_doc_id, repeated``: where
+    the passage stands in code points, how many copies there are of what it
+    repeats most often, the smallest document id with a copy of any part, and
+    whether it is to be removed, which is all but the first copy by document id
+    and place. Documents without such passages, null and empty texts have no
+    rows; null ids count as one document, which sorts first.
     """
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    null_id = F.lit(-(1 << 63)).cast("long")
+    source = docs.select(F.coalesce(F.col(doc_id).cast("long"), null_id).alias("doc_id"), F.col(text).alias("text"))
 
-    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (i, start, end - start, xxhash.xxh3_128_digest(b" ".join(words)), bands(words) if whole else None)
-                for i, t in zip(batch["doc_id"].astype("Int64"), batch["text"])
-                for start, end, words, whole in paragraphs(t)
-            ]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "n_chars", "digest", "bands"])
-
-    found = checkpointed(
-        source.mapInPandas(signed, "doc_id long, start int, n_chars int, digest binary, bands array<long>")
+            yield _signed(batch["doc_id"], batch["text"])
+
+    found = checkpointed(source.mapInArrow(sign, PARAGRAPH_COLUMNS))
+    copies = found.groupBy("digest").agg(
+        F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("n_copies")
     )
-    distinct = found.groupBy("digest").agg(F.first("bands", ignorenulls=True).alias("bands"))
-    keys = distinct.select("digest", F.posexplode("bands").alias("band", "key"))
-    collisions = keys.groupBy("band", "key").agg(F.min("digest").alias("least"), F.count("*").alias("n")).where("n > 1")
-    candidates = checkpointed(
-        connected_components(keys.join(collisions, ["band", "key"]).select(F.col("least").alias("a"), F.col("digest").alias("b")))
+    near = checkpointed(_near_classes(source, found))
+    classes = (
+        near.join(copies, "digest")
+        .groupBy("component")
+        .agg(*[f(c).alias(c) for f, c in ((F.min, "first_doc_id"), (F.max, "last_doc_id"), (F.sum, "n_copies"))])
     )
-    classes = connected_components(_verified(source, candidates)).select(F.col("node").alias("digest"), "component")
-    grouped = found.drop("bands").join(classes, "digest", "left").withColumn("passage", F.coalesce("component", "digest"))
-    first = grouped.groupBy("passage").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n_copies")
+    shared = copies.join(near.select("digest"), "digest", "left_anti").unionByName(near.join(classes, "component").drop("component"))
+    paragraphs = found.drop("bands").join(shared.where("first_doc_id < last_doc_id").drop("last_doc_id"), "digest")
+    passages = _joined(paragraphs.withColumn("repeated", F.col("again") | (F.col("doc_id") != F.col("first_doc_id"))))
+    return passages.withColumns({c: F.nullif(F.col(c), null_id) for c in ("doc_id", "first_doc_id")})
+
+
+def _joined(paragraphs: DataFrame) -> DataFrame:
+    """Paragraphs of a document that overlap or touch, as one passage; those to be removed apart from the others."""
+    before = Window.partitionBy("doc_id", "repeated").orderBy("start", "n_chars")
+    end = F.col("start") + F.col("n_chars")
+    reached = F.max(end).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = paragraphs.withColumn("opens", F.coalesce(F.col("start") > reached + 1, F.lit(True)).cast("int")).withColumn(
+        "passage", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0))
     )
-    place = F.struct("doc_id", "start")
     return (
-        grouped.join(first.where("n_copies > 1"), "passage")
-        .select(
-            "doc_id",
-            "start",
-            "n_chars",
-            F.lower(F.hex("passage")).alias("passage"),
-            "n_copies",
-            F.col("first.doc_id").alias("first_doc_id"),
-            (~place.eqNullSafe(F.col("first"))).alias("repeated"),
+        numbered.groupBy("doc_id", "repeated", "passage")
+        .agg(
+            F.min("start").alias("start"),
+            F.max(end).alias("end"),
+            F.max("n_copies").alias("n_copies"),
+            F.min("first_doc_id").alias("first_doc_id"),
         )
+        .select("doc_id", "start", (F.col("end") - F.col("start")).alias("n_chars"), "n_copies", "first_doc_id", "repeated")
+    )
+
+
+def _near_classes(source: DataFrame, found: DataFrame) -> DataFrame:
+    """``(digest, component)`` of the long paragraphs that are similar to others."""
+    # Of candidates a 64-bit number is enough, since their words are compared afterwards.
+    keys = found.select(F.xxhash64("digest").alias("number"), F.explode("bands").alias("key"))
+    collisions = keys.groupBy("key").agg(F.min("number").alias("least"), F.max("number").alias("most")).where("least < most")
+    candidates = checkpointed(
+        connected_components(keys.join(collisions, "key").select(F.col("least").alias("a"), F.col("number").alias("b")))
     )
+    return connected_components(_verified(source, candidates)).select(F.col("node").alias("digest"), "component")
 
 
 def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between the digests of candidates whose words are similar enough.
 
-    The texts are read a second time, and only those of candidates are kept. A
-    group of candidates with more than ``PARAGRAPHS_AT_ONCE`` members is dealt
+    The texts are read a second time, and only the words of candidates are kept.
+    A group of candidates with more than ``PARAGRAPHS_AT_ONCE`` members is dealt
     to parts, and every two parts meet in a task of their own.
     """
 
-    def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def long_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole = (b" ".join(p[2]) for t in batch["text"] for p in paragraphs(t) if p[3])
-            rows = {xxhash.xxh3_128_digest(w): w for w in whole}
-            yield pd.DataFrame({"digest": list(rows), "words": list(rows.values())})
+            rows: dict[bytes, bytes] = {}
+            for text in batch["text"]:
+                hashes = words_of(text.as_py() or "").hashes
+                if len(hashes) >= PASSAGE_WORDS:
+                    words = hashes.tobytes()
+                    for a, b in zip(*(8 * side for side in long_paragraphs(hashes))):
+                        rows[xxhash.xxh3_128_digest(words[a:b], 0)] = words[a:b]
+            yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.binary()) for x in (rows, rows.values())], ["digest", "words"])
 
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / PARAGRAPHS_AT_ONCE).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -182,18 +310,19 @@ def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .select(
-            F.col("node").alias("digest"), "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+            F.col("node").alias("number"), "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
         )
     )
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("digest")
         digests = group["digest"].tolist()
-        links = similar_links(group["words"].tolist())
+        links = similar_links([np.frombuffer(w, np.uint64) for w in group["words"]])
         return pd.DataFrame([(digests[i], digests[j]) for i, j in links], columns=["a", "b"])
 
-    words = source.select("text").mapInPandas(texts, "digest binary, words binary")
-    return words.join(dealt, "digest").groupBy("component", "low", "high").applyInPandas(compare, "a binary, b binary")
+    words = source.select("text").mapInArrow(long_ones, "digest binary, words binary")
+    numbered = words.withColumn("number", F.xxhash64("digest"))
+    return numbered.join(dealt, "number").groupBy("component", "low", "high").applyInPandas(compare, "a binary, b binary")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
