@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.tables import checkpointed
+from cinelake.llm.tables import checkpointed, rows_of
 
 #: Whose turn it was last: nobody's, the system's, the user's or the assistant's. A conversation may end with the first or last.
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -184,12 +184,6 @@ def _ordered(turns: DataFrame, *first: str) -> DataFrame:
     return turns.repartition("conv_id").sortWithinPartitions("conv_id", *first, "turn", "role", "text")
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for part in range(0, batch.num_rows, 1000):
-            yield from zip(*(column.to_pylist() for column in batch.slice(part, 1000).columns))
-
-
 def _batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 1000) -> Iterator[pa.RecordBatch]:
     """The rows as Arrow batches of at most ``size`` rows, or a few million characters of text."""
     held, chars = [], 0
@@ -237,7 +231,7 @@ def audit_conversations(turns: DataFrame) -> DataFrame:
     schema = pa.schema([(n, pa.string() if t == "string" else pa.int64()) for n, t in map(str.split, AUDIT_COLUMNS.split(","))])
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _batches((_audited(i, rows) for i, rows in groupby(_rows(batches), itemgetter(0))), schema)
+        yield from _batches((_audited(i, rows) for i, rows in groupby(rows_of(batches), itemgetter(0))), schema)
 
     return known.mapInArrow(audit, AUDIT_COLUMNS)
 
@@ -276,7 +270,7 @@ def repair_conversations(turns: DataFrame, audits: DataFrame) -> DataFrame:
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def repaired() -> Iterator[tuple]:
-            for conversation, rows in groupby(_rows(batches), itemgetter(0)):
+            for conversation, rows in groupby(rows_of(batches), itemgetter(0)):
                 audit = next(rows)[4]
                 for number, (role, text) in enumerate(edited(audit, ((r[2], r[3]) for r in rows))):
                     yield conversation, number, role, text
@@ -312,7 +306,7 @@ def repaired_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def digests() -> Iterator[tuple]:
-            for conversation, rows in groupby(_rows(batches), itemgetter(0)):
+            for conversation, rows in groupby(rows_of(batches), itemgetter(0)):
                 state = hashlib.sha256()
                 for _, number, role, text in rows:
                     state.update(f"{chr(10) if number else ''}{role}:{text}".encode())

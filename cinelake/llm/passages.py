@@ -3,7 +3,7 @@
 Line breaks say little about where a copied passage starts, so texts are cut at
 words that stand out among their neighbours. As this depends on a few words
 only, a passage is cut at the same places in every document that has it. The cuts
-give two kinds of paragraphs. Long ones follow each other and are compared
+give two kinds of paragraphs. Long ones, of about a hundred words, are compared
 nearly: MinHash bands over word shingles propose pairs, whose exact Jaccard
 similarity decides. Short ones start at every cut, overlap, and are compared
 exactly, which finds passages too short to hold a long paragraph.
@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import connected_components
-from cinelake.llm.tables import checkpointed, read_table
+from cinelake.llm.tables import checkpointed, read_table, rows_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -35,7 +36,7 @@ NEAR_CUTS, FAR_CUTS = 5, 24
 #: With 3 hashes a band, 10 bands miss a pair of similarity 0.8 about once in 1,300 times.
 BANDS, BAND_HASHES = 10, 3
 #: Distinct paragraphs that one task compares; larger groups are compared part against part.
-PARAGRAPHS_AT_ONCE = 500
+PARAGRAPHS_AT_ONCE = 1000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 32, (BANDS * BAND_HASHES, 1), np.uint32) | np.uint32(1)
@@ -104,10 +105,14 @@ def cuts(hashes: np.ndarray, reach: int) -> np.ndarray:
 
 
 def long_paragraphs(hashes: np.ndarray) -> Paragraphs:
-    """From each far cut to the next, the text's start and end being cuts too; those with too few words are left out."""
+    """From each far cut to the next but one, or to the text's end; its start is a cut too.
+
+    So they overlap, and a changed word near a cut spoils no more than one of them.
+    """
     edges = np.concatenate([[0], cuts(hashes, FAR_CUTS), [len(hashes)]])
-    enough = np.diff(edges) >= LEAST_WORDS
-    return Paragraphs(edges[:-1][enough], edges[1:][enough])
+    first, end = (edges[:-2], edges[2:]) if len(edges) > 2 else (edges[:1], edges[1:])
+    enough = end - first >= LEAST_WORDS
+    return Paragraphs(first[enough], end[enough])
 
 
 def short_paragraphs(hashes: np.ndarray) -> Paragraphs:
@@ -125,7 +130,7 @@ def bands(hashes: np.ndarray, paragraphs: Paragraphs) -> np.ndarray:
     for i in range(SHINGLE_WORDS):
         shingles = _mixed(shingles ^ hashes[i : i + count])
     shingles = (shingles >> np.uint64(32)).astype(np.uint32)
-    # Every other sum is over the words between two paragraphs' shingles, and of no use.
+    # Every other minimum is taken from one paragraph's end on, and of no use.
     edges = np.stack([paragraphs.first, paragraphs.end - SHINGLE_WORDS + 1], axis=1).ravel()
     edges = edges[:-1] if edges[-1] == count else edges
     keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(paragraphs.first), axis=1)
@@ -208,6 +213,8 @@ def similar_links(texts: list[np.ndarray]) -> list[tuple[int, int]]:
     group = np.arange(len(sets))
     links = []
     for i, own in enumerate(sets):
+        if len(links) == len(sets) - 1:
+            break  # all are connected
         shared = np.bincount(np.concatenate([holders[ends[s] : ends[s + 1]] for s in own.tolist()]), minlength=len(sets))
         near = np.flatnonzero(shared >= SIMILARITY * (sizes + sizes[i] - shared))
         for g in set(group[near].tolist()) - {group[i]}:
@@ -314,15 +321,17 @@ def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
         )
     )
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("digest")
-        digests = group["digest"].tolist()
-        links = similar_links([np.frombuffer(w, np.uint64) for w in group["words"]])
-        return pd.DataFrame([(digests[i], digests[j]) for i, j in links], columns=["a", "b"])
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
+            texts = {digest: np.frombuffer(words, np.uint64) for *_, digest, words in rows}
+            digests, links = list(texts), similar_links(list(texts.values()))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array([digests[i] for i in side], pa.binary()) for side in zip(*links)], ["a", "b"])
 
     words = source.select("text").mapInArrow(long_ones, "digest binary, words binary")
-    numbered = words.withColumn("number", F.xxhash64("digest"))
-    return numbered.join(dealt, "number").groupBy("component", "low", "high").applyInPandas(compare, "a binary, b binary")
+    group = ["component", "low", "high"]
+    met = words.withColumn("number", F.xxhash64("digest")).join(dealt, "number").select(*group, "digest", "words")
+    return met.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "a binary, b binary")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +44,13 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches one after the other, so that a sorted group can be read as a stream."""
+    for batch in batches:
+        for part in range(0, batch.num_rows, 1000):
+            yield from zip(*(column.to_pylist() for column in batch.slice(part, 1000).columns))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors share, for checkpoints and intermediate tables.
 

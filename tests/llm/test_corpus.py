@@ -8,6 +8,7 @@ import re
 import pytest
 import tiktoken
 import xxhash
+from conftest import sf_dir
 from pyspark.sql import functions as F
 
 from cinelake.llm import bpe, chat, components, decontamination, language, passages, personal_data
@@ -192,25 +193,54 @@ def test_patterns_find_values_of_unknown_form(spark, odd_docs):
     assert masked[200] == rows[-1][1] and masked[0] is None and masked[9] == "[EMAIL] [PHONE]"
 
 
+def covered(found, doc_id: int, text: str) -> str:
+    """The part of a text from the first to the last of its passages."""
+    spans = [(r["start"], r["start"] + r["n_chars"]) for r in found if r["doc_id"] == doc_id]
+    return text[min(a for a, _ in spans) : max(b for _, b in spans)]
+
+
 def test_shared_passages(spark, odd_docs):
-    shared, other = words_of(60, 1), words_of(80, 2)
+    shared, other, long = words_of(60, 1), words_of(80, 2), words_of(400, 5)
     near = other.replace(other.split()[40], "changed")
     rows = [(20, f"one\n{shared}"), (21, f"{shared}\ntwo"), (22, other), (23, near), (24, words_of(90, 3)), (25, words_of(30, 4)), (26, words_of(30, 4))]
+    rows += [(27, long), (28, long), (29, f"{words_of(70, 6)} {words_of(70, 6)}")]
     docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
-    found = {(r["doc_id"], r["start"], r["first_doc_id"], r["repeated"]) for r in passages.shared_passages(docs).collect()}
-    assert found == {(20, 4, 20, False), (21, 0, 20, True), (22, 0, 22, False), (23, 0, 22, True)}
+    found = passages.shared_passages(docs).collect()
+    # A passage of one document alone is not shared, nor are documents of 30 words.
+    assert {(r["doc_id"], r["first_doc_id"], r["repeated"]) for r in found} == {
+        (20, 20, False), (21, 20, True), (22, 22, False), (23, 22, True), (27, 27, False), (28, 27, True)
+    }
+    assert covered(found, 22, other) == other and covered(found, 23, near) == near and covered(found, 28, long) == long
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
-def test_shared_passages_over_short_lines(spark):
-    lines = lambda size, seed: "\n".join(words_of(10, seed * 100 + i) for i in range(size))
-    shared, verse = lines(7, 1), lines(12, 2)
-    rows = [(1, f"{lines(4, 3)}\n{shared}\n{lines(5, 4)}"), (2, f"{lines(9, 5)}\n{shared}"), (3, verse), (4, verse.replace(verse.split()[55], "changed"))]
-    rows += [(5, lines(20, 6)), (6, "\n".join(["again and again"] * 20))]
+def test_passages_are_found_within_lines_and_over_other_line_breaks(spark):
+    picked = random.Random(4)
+    rows, planted = [], {}
+    for i in range(60):
+        passage = words_of(60 + i, 1000 + i // 2).split() if i % 2 else words_of(60 + i + 1, 1000 + i // 2).split()
+        lines = [" ".join(passage[at : at + 7 + i % 5]) for at in range(0, len(passage), 7 + i % 5)]
+        planted[i] = " ".join(passage) if i % 3 else "\n".join(lines)
+        rows.append((i, f"{words_of(picked.randint(0, 90), i)} {planted[i]} {words_of(picked.randint(0, 90), 500 + i)}"))
+    rows += [(100 + i, words_of(200, 2000 + i)) for i in range(40)]
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    covered = {i: (min(r["start"] for r in found if r["doc_id"] == i), max(r["start"] + r["n_chars"] for r in found if r["doc_id"] == i)) for i in (1, 2, 3, 4)}
-    assert {r["doc_id"] for r in found} == {1, 2, 3, 4} and {r["doc_id"] for r in found if r["repeated"]} == {2, 4}
-    assert all(rows[i - 1][1][slice(*covered[i])] == shared for i in (1, 2)) and covered[4] == (0, len(rows[3][1]))
+    assert {r["doc_id"] for r in found} <= set(planted) and len({r["doc_id"] for r in found}) >= 58
+    for i in {r["doc_id"] for r in found}:
+        part = covered(found, i, rows[i][1])
+        assert len(set(part.split()) & set(planted[i].split())) >= 30
+    assert {r["doc_id"] % 2 for r in found if r["repeated"]} == {1}
+
+
+def test_passages_reach_brute_force_recall(spark):
+    docs = spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet")
+    windows = {}
+    for r in docs.collect():
+        words = (r["text"] or "").encode().lower().split()
+        for at in range(len(words) - 49):
+            windows.setdefault(xxhash.xxh3_64_intdigest(b" ".join(words[at : at + 50])), set()).add(r["doc_id"])
+    expected = {i for ids in windows.values() if len(ids) > 1 for i in ids}
+    found = {r["doc_id"] for r in passages.shared_passages(docs).select("doc_id").collect()}
+    assert len(expected & found) >= 0.98 * len(expected) > 0
 
 
 def test_groups_compared_in_parts_keep_their_links(spark, monkeypatch):
@@ -218,7 +248,7 @@ def test_groups_compared_in_parts_keep_their_links(spark, monkeypatch):
     rows = [(i, " ".join([*base[: i * 3], "new", *base[i * 3 :]])) for i in range(30)]
     monkeypatch.setattr(passages, "PARAGRAPHS_AT_ONCE", 7)
     found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert len(found) == 30 and {r["first_doc_id"] for r in found} == {0}
+    assert {r["doc_id"] for r in found} == set(range(30)) and {r["first_doc_id"] for r in found} == {0}
 
 
 def test_benchmark_passages(spark, odd_docs):
