@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
@@ -30,3 +30,26 @@ def write_parquet(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds the outcome of a write that was not broken off."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def replace_safely(df: DataFrame, path: str) -> None:
+    """Replace a folder by a frame that may read from it.
+
+    The new state is first written whole to a folder beside it, from which
+    :func:`restored` repairs the folder if the second write is broken off.
+    """
+    write_parquet(df, f"{path}_next")
+    write_parquet(df.sparkSession.read.parquet(f"{path}_next"), path)
+
+
+def restored(spark: SparkSession, path: str) -> str:
+    """The folder, put into its next state first if :func:`replace_safely` did not finish."""
+    if not is_complete(spark, path) and is_complete(spark, f"{path}_next"):
+        write_parquet(spark.read.parquet(f"{path}_next"), path)
+    return path

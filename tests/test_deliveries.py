@@ -1,5 +1,6 @@
 """Deliveries one after the other, dump files, vote intake and per-title tables, on rows written out by hand."""
 
+import os
 import uuid
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from oracle import assert_same_rows
 from cinelake.jobs import catalogue_from_dumps
 from cinelake.plans import deliveries, intake, overview
 from cinelake.schemas import AKAS, AKAS_COLUMNS, BASICS, BASICS_COLUMNS
+from cinelake.sinks import jdbc
 from cinelake.sinks.jdbc import in_process_database
 from cinelake.sinks.lake import write_parquet
 from cinelake.sources.dump_files import load_dump_files, read_dump_files, rejected_files
@@ -62,6 +64,55 @@ def test_next_delivery_reaches_lake_and_database(spark, scratch):
         expected = set()
 
 
+def test_long_keys_and_an_unfinished_lake_lose_no_rows(spark, scratch):
+    # Two keys that differ only after their first 300 characters.
+    keys = [f"tt{'1' * 300}{i}" for i in range(2)]
+
+    def delivery(year):
+        lines = [f"{k}\t1\tName\tUS\t\\N\t\\N\t\\N\t0" for k in keys]
+        basics = [basics_line(keys[0]), basics_line(keys[1], year=year)]
+        return catalogue_from_dumps(lines_of(spark, basics=[BASICS_HEADER, *basics], akas=[AKAS_HEADER, *lines]))
+
+    before, after = delivery("2000"), delivery("2001")
+    lake, target = f"{scratch}/lake", in_process_database("deliveries", f"T_{uuid.uuid4().hex[:8].upper()}")
+    write_parquet(before, lake)
+    target.write(before)
+    assert deliveries.load_next_delivery(spark, after, lake, target, f"{scratch}/one").count() == 1
+    assert sorted(r[0] for r in target.read(spark).select("startYear").collect()) == [2000, 2001]
+    # As a write leaves the folder that breaks off: emptied, and without its mark.
+    for path in (tmp for tmp in os.scandir(lake) if tmp.is_file()):
+        os.truncate(path, 0) if path.name != "_SUCCESS" else os.rename(path, f"{scratch}/mark")
+    assert deliveries.load_next_delivery(spark, after, lake, target, f"{scratch}/two").count() == 0
+    assert sorted(r[0] for r in spark.read.parquet(lake).select("startYear").collect()) == [2000, 2001]
+
+
+def test_a_task_that_runs_twice_stores_no_row_twice(spark, monkeypatch):
+    target = in_process_database("deliveries", f"T_{uuid.uuid4().hex[:8].upper()}")
+    rows = spark.createDataFrame([(i, None if i % 7 else "x" * 40_000, i % 2) for i in range(50)], "id long, text string, part int")
+    target.write(rows.where("id < 10"))
+    write = jdbc.write_table
+
+    def write_twice(df, url, table, mode, *rest):
+        write(df, url, table, mode, *rest)
+        if mode == "append":
+            # The rows of one partition are committed again.
+            write(df.where("part = 1"), url, table, mode, *rest)
+
+    monkeypatch.setattr(jdbc, "write_table", write_twice)
+    for _ in range(2):
+        target.replace_rows(rows.where("id < 40"), '"id" < 40')
+        assert sorted(r[0] for r in target.read(spark).select("id").collect()) == list(range(40))
+
+
+def test_database_tables_are_read_over_several_connections(spark):
+    target = in_process_database("deliveries", f"T_{uuid.uuid4().hex[:8].upper()}")
+    keys = [None, "", "tt", "tt1x", *[f"tt{i}" for i in range(40)]]
+    target.write(spark.createDataFrame([(k,) for k in keys], "titleId string"))
+    read = target.read(spark, split_by="titleId")
+    assert read.rdd.getNumPartitions() == 11
+    assert sorted(str(r[0]) for r in read.collect()) == sorted(map(str, keys))
+
+
 def test_dump_files_bind_by_header_and_keep_their_line_numbers(spark, tmp_path):
     reordered = [*reversed(BASICS_COLUMNS)]
     (tmp_path / "basics-1.tsv").write_bytes(
