@@ -88,7 +88,8 @@ FROM a JOIN b ON a.titleId = b.tconst
 # ------------------------------------------------------------------ yearly runtime
 
 
-def _first_rows_of_films(catalogue_df: DataFrame) -> DataFrame:
+def first_rows_of_films(catalogue_df: DataFrame) -> DataFrame:
+    """The rows through which films count in the yearly runtimes: those numbered 1, with a running time."""
     return catalogue_df.where(
         (F.col("titleType") == "movie")
         & F.col("runtimeMinutes").isNotNull()
@@ -99,7 +100,7 @@ def _first_rows_of_films(catalogue_df: DataFrame) -> DataFrame:
 def runtime_totals_per_year(catalogue_df: DataFrame) -> DataFrame:
     """Sum of runtimes and number of films per release year, each film counted
     through its alternative-title rows numbered 1. A NULL year is a group."""
-    return _first_rows_of_films(catalogue_df).groupBy("startYear").agg(
+    return first_rows_of_films(catalogue_df).groupBy("startYear").agg(
         F.sum("runtimeMinutes").cast("bigint").alias("totalRuntime"),
         F.count(F.lit(1)).alias("films"),
     )

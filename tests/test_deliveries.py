@@ -9,12 +9,14 @@ from conftest import sf_dir
 from oracle import assert_same_rows
 
 from cinelake.jobs import catalogue_from_dumps
-from cinelake.plans import deliveries, intake, overview
+from cinelake.plans import deliveries, intake, overview, runtime_refresh
+from cinelake.plans.catalog import runtime_totals_per_year
 from cinelake.schemas import AKAS, AKAS_COLUMNS, BASICS, BASICS_COLUMNS
 from cinelake.sinks import jdbc
 from cinelake.sinks.jdbc import in_process_database
 from cinelake.sinks.lake import write_parquet
 from cinelake.sources.dump_files import load_dump_files, read_dump_files, rejected_files
+from cinelake.sources.tables import read_dump_lines
 
 BASICS_HEADER = "\t".join(BASICS_COLUMNS)
 AKAS_HEADER = "\t".join(AKAS_COLUMNS)
@@ -64,6 +66,27 @@ def test_next_delivery_reaches_lake_and_database(spark, scratch):
         expected = set()
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_refreshed_runtimes_equal_a_recount(spark, scratch, sf):
+    first, second = (catalogue_from_dumps(read_dump_lines(spark, sf_dir(sf), n)) for n in ("dump_lines", "dump_lines_next"))
+    before = runtime_refresh.add_delivery(spark, scratch, first, 1)
+    for number, catalogue_df in ((2, second), (3, second), (4, first)):
+        totals = runtime_refresh.add_delivery(spark, scratch, catalogue_df, number, previous=number - 1)
+        recount = {(r["startYear"], r["films"], r["totalRuntime"]) for r in runtime_totals_per_year(catalogue_df).collect()}
+        found = {(r["startYear"], r["films"], r["totalRuntime"]) for r in totals.collect()}
+        assert recount == {r for r in found if r[1]} and all(r[2] == 0 for r in found - recount)
+    assert {r["films"] for r in runtime_refresh.refreshed_report(before, totals).where("films <> filmsBefore").collect()} <= {0}
+
+
+def test_a_year_that_lost_its_films_keeps_its_row(spark, scratch):
+    def delivery(year):
+        return catalogue_from_dumps(lines_of(spark, basics=[BASICS_HEADER, basics_line("tt1", year=year)], akas=[AKAS_HEADER, "tt1\t1\tN\tUS\t\\N\t\\N\t\\N\t0"]))
+
+    before = runtime_refresh.add_delivery(spark, scratch, delivery("2000"), 1)
+    after = runtime_refresh.add_delivery(spark, scratch, delivery("\\N"), 2, previous=1)
+    assert set(map(tuple, runtime_refresh.refreshed_report(before, after).collect())) == {(2000, 1, 0, 0, None), (None, 0, 1, 90, 90)}
+
+
 def test_long_keys_and_an_unfinished_lake_lose_no_rows(spark, scratch):
     # Two keys that differ only after their first 300 characters.
     keys = [f"tt{'1' * 300}{i}" for i in range(2)]
