@@ -37,6 +37,8 @@ NEAR_CUTS, FAR_CUTS = 5, 24
 BANDS, BAND_HASHES = 10, 3
 #: Distinct paragraphs that one task compares; larger groups are compared part against part.
 PARAGRAPHS_AT_ONCE = 1000
+#: The most rows of candidates (about 40 bytes each) that are sent to all tasks.
+CANDIDATES_TO_SEND = 1_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 32, (BANDS * BAND_HASHES, 1), np.uint32) | np.uint32(1)
@@ -194,7 +196,7 @@ PARAGRAPH_COLUMNS = "doc_id long, start int, n_chars int, digest binary, again b
 
 
 def similar_links(texts: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all texts, given by word hashes, of an exact Jaccard similarity of at least 0.8; as few as do so.
+    """Links that connect all texts, given by 32-bit word hashes, of an exact Jaccard similarity of at least 0.8; as few as do so.
 
     The shared shingles of a text with all others are counted at once from the
     lists of texts that hold each shingle.
@@ -203,7 +205,7 @@ def similar_links(texts: list[np.ndarray]) -> list[tuple[int, int]]:
     sets = []
     for text in texts:
         words = text.tobytes()
-        grams = {words[i : i + 8 * SHINGLE_WORDS] for i in range(0, len(words) - 8 * (SHINGLE_WORDS - 1), 8)}
+        grams = {words[i : i + 4 * SHINGLE_WORDS] for i in range(0, len(words) - 4 * (SHINGLE_WORDS - 1), 4)}
         sets.append(np.array([numbers.setdefault(g, len(numbers)) for g in grams]))
     sizes = np.array([len(s) for s in sets])
     holders = np.repeat(np.arange(len(sets)), sizes)
@@ -305,9 +307,9 @@ def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 hashes = words_of(text.as_py() or "").hashes
                 if len(hashes) >= PASSAGE_WORDS:
-                    words = hashes.tobytes()
-                    for a, b in zip(*(8 * side for side in long_paragraphs(hashes))):
-                        rows[xxhash.xxh3_128_digest(words[a:b], 0)] = words[a:b]
+                    words, halves = hashes.tobytes(), (hashes >> np.uint64(32)).astype(np.uint32).tobytes()
+                    for a, b in zip(*map(np.ndarray.tolist, long_paragraphs(hashes))):
+                        rows[xxhash.xxh3_128_digest(words[8 * a : 8 * b], 0)] = halves[4 * a : 4 * b]
             yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.binary()) for x in (rows, rows.values())], ["digest", "words"])
 
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / PARAGRAPHS_AT_ONCE).cast("int").alias("parts"))
@@ -321,9 +323,13 @@ def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
         )
     )
 
+    # Few enough candidates go to all tasks, which spares the other paragraphs' words the shuffle.
+    if dealt.limit(CANDIDATES_TO_SEND + 1).count() <= CANDIDATES_TO_SEND:
+        dealt = F.broadcast(dealt)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
-            texts = {digest: np.frombuffer(words, np.uint64) for *_, digest, words in rows}
+            texts = {digest: np.frombuffer(words, np.uint32) for *_, digest, words in rows}
             digests, links = list(texts), similar_links(list(texts.values()))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array([digests[i] for i in side], pa.binary()) for side in zip(*links)], ["a", "b"])
