@@ -26,9 +26,13 @@ EXAMPLES = 10_000
 BLOCK_EXAMPLES = 64
 NEIGHBOURS = 15
 #: Words that more than this share of the examples have are scored block by block.
-COMMON_SHARE = 0.2
+COMMON_SHARE = 0.1
 #: Blocks that are scored first, to learn which cosine the others must reach.
-FIRST_BLOCKS = 8
+FIRST_BLOCKS = 16
+#: Texts that are compared with a block in one step.
+TEXTS_AT_ONCE = 32
+#: Different words whose beginnings are remembered, as most words of a text have been seen before.
+REMEMBERED_WORDS = 1 << 17
 #: Bytes of the word beginnings that are tried beside the whole words.
 SHORTEST_BEGINNING, LONGEST_BEGINNING = 3, 12
 #: How many times its IDF a word weighs that marks toxic examples.
@@ -38,16 +42,29 @@ PRIOR_WEIGHT = 0.25
 TOXIC_SCORE = 0.5
 
 
-def terms(text: str | None, beginnings: dict[bytes, list[bytes]]) -> Counter[bytes]:
-    """How often a text has each word, and each of the given beginnings, written with a star, in longer words.
+class Beginnings(dict[bytes, list[bytes]]):
+    """For each word that is looked up, those of the given beginnings that it has, written with a star."""
 
-    The beginnings are listed by their first ``SHORTEST_BEGINNING`` bytes.
-    """
+    def __init__(self, beginnings: Iterable[bytes] = ()):
+        super().__init__()
+        self.by_start: dict[bytes, list[bytes]] = {}
+        for beginning in beginnings:
+            self.by_start.setdefault(beginning[:SHORTEST_BEGINNING], []).append(beginning)
+
+    def __missing__(self, word: bytes) -> list[bytes]:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        listed = self.by_start.get(word[:SHORTEST_BEGINNING], ())
+        self[word] = found = [b + b"*" for b in listed if len(word) > len(b) and word.startswith(b)]
+        return found
+
+
+def terms(text: str | None, beginnings: Beginnings) -> Counter[bytes]:
+    """How often a text has each word, and each of the given beginnings, written with a star, in longer words."""
     found = Counter(words(text))
     for word, n in list(found.items()):
-        for beginning in beginnings.get(word[:SHORTEST_BEGINNING], ()):
-            if len(word) > len(beginning) and word.startswith(beginning):
-                found[beginning + b"*"] += n
+        for beginning in beginnings[word]:
+            found[beginning] += n
     return found
 
 
@@ -58,17 +75,15 @@ class ExampleIndex:
         self,
         weights: dict[bytes, float],
         examples: Iterable[tuple[int, dict[bytes, int], int]],
-        beginnings: dict[bytes, list[bytes]] | None = None,
+        beginnings: Beginnings | None = None,
     ):
-        self.weights = weights
-        self.beginnings = beginnings or {}
         self.numbers = {w: i for i, w in enumerate(weights)}
+        self.weights = np.array(list(weights.values()))
+        self.beginnings = beginnings or Beginnings()
         telling, silent = [], []
         for i, counts, label in examples:
-            vector = self.vector(counts)
-            if vector:
-                numbers = np.array([self.numbers[w] for w in vector], np.int32)
-                values = np.array(list(vector.values()))
+            numbers, values = self.vector(counts)
+            if len(numbers):
                 telling.append((numbers[np.argsort(-values, kind="stable")[:8]].tolist(), i, label, numbers, values))
             else:
                 silent.append(label)
@@ -97,55 +112,68 @@ class ExampleIndex:
         self.places, self.values = places[order], values[order]
         self.ends = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(weights)))])
 
-    def vector(self, counts: dict[bytes, int]) -> dict[bytes, float]:
-        """TF-IDF weights of the terms, scaled to length one.
+    def vector(self, counts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """The terms' numbers and their TF-IDF weights, scaled to length one.
 
         Terms that no example has are left out. They would make all cosines of a
         text smaller in the same proportion.
         """
-        weights = {w: math.sqrt(n) * self.weights[w] for w, n in counts.items() if w in self.weights}
-        length = math.sqrt(sum(x * x for x in weights.values()))
-        return {w: x / length for w, x in weights.items()} if length else {}
-
-    def nearest(self, vector: dict[bytes, float], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The ``k`` highest positive cosines, with the examples' places in the index."""
-        if not vector or not self.blocks:
-            return []
-        numbers, asked = np.array([self.numbers[w] for w in vector]), np.array(list(vector.values()))
-        common = self.common[numbers]
-        often = np.zeros(self.table.shape[2])
-        often[common[common >= 0]] = asked[common >= 0]
-        numbers, asked = numbers[common < 0], asked[common < 0]
-        scores = np.zeros(self.blocks * BLOCK_EXAMPLES)
-        if len(numbers):
-            starts, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
-            entries = np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-            scores = np.bincount(self.places[entries], self.values[entries] * np.repeat(asked, lengths), len(scores))
-        scores = scores.reshape(self.blocks, BLOCK_EXAMPLES)
-        bounds = scores.max(axis=1) + self.highest @ often
-        order = np.argsort(-bounds, kind="stable")
-        best: list[tuple[float, int]] = []
-        for blocks in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+        numbers = np.array([self.numbers.get(w, -1) for w in counts], np.int32)
+        times = np.array(list(counts.values()), float)[numbers >= 0]
+        numbers = numbers[numbers >= 0]
+        values = np.sqrt(times) * self.weights[numbers]
+        return numbers, values / np.sqrt((values * values).sum()) if len(values) else values
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
+        """For each vector the ``k`` highest positive cosines, with the examples' places in the index."""
+        if not self.blocks:
+            return [[] for _ in vectors]
+        scores = np.zeros((len(vectors), self.blocks * BLOCK_EXAMPLES))
+        often = np.zeros((len(vectors), self.table.shape[2]))
+        for i, (numbers, asked) in enumerate(vectors):
+            common = self.common[numbers]
+            often[i, common[common >= 0]] = asked[common >= 0]
+            numbers, asked = numbers[common < 0], asked[common < 0]
+            if len(numbers):
+                starts, lengths = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+                entries = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+                entries += np.arange(len(entries))
+                parts = self.values[entries] * np.repeat(asked, lengths)
+                scores[i] = np.bincount(self.places[entries], parts, scores.shape[1])
+        blocks = scores.reshape(len(vectors), self.blocks, BLOCK_EXAMPLES)
+        bounds = blocks.max(axis=2) + often @ self.highest.T
+        order = np.argsort(-bounds.max(axis=0), kind="stable")
+
+        def reached(blocks: np.ndarray) -> np.ndarray:
+            """What k examples reach at least, as the best ones of k blocks do."""
+            best = blocks.max(axis=2)
+            return np.partition(best, -k, axis=1)[:, -k] if self.blocks >= k else np.zeros(len(best))
+
+        for part in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
+            # Sums without the common words are never too high, so what the k-th reaches is a bound from the start.
             # The margin is for rounding, as bounds and cosines are added up in different orders.
-            blocks = blocks[bounds[blocks] > (best[-1][0] - 1e-9 if len(best) == k else 0)]
-            if not len(blocks):
-                break
-            cosines = (scores[blocks] + self.table[blocks] @ often).ravel()
-            places = (blocks[:, None] * BLOCK_EXAMPLES + np.arange(BLOCK_EXAMPLES)).ravel()
-            least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
-            near = np.flatnonzero((cosines >= least) & (cosines > 0))
-            found = list(zip(cosines[near].tolist(), places[near].tolist()))
-            best = sorted(best + found, key=lambda x: (-x[0], x[1]))[:k]
-        return best
-
-    def judge(self, counts: dict[bytes, int]) -> tuple[float, list[int]]:
-        """The share of toxic examples among the nearest, weighted by cosine, and those examples' ids."""
-        near = self.nearest(self.vector(counts))
-        if not near:
-            return self.silent_share, []
-        cosines, places = np.array([c for c, _ in near]), np.array([p for _, p in near])
-        votes = (cosines * self.labels[places]).sum() + PRIOR_WEIGHT * self.share
-        return float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[places].tolist()
+            open_ = bounds >= reached(blocks)[:, None] - 1e-9
+            for block in part:
+                asking = np.flatnonzero(open_[:, block])
+                if len(asking):
+                    blocks[asking, block] += often[asking] @ self.table[block].T
+        found = []
+        for row, least in zip(scores, reached(blocks)):
+            places = np.flatnonzero((row >= least - 1e-9) & (row > 0))
+            cosines = row[places].round(12)
+            best = np.lexsort((places, -cosines))[:k]
+            found.append(list(zip(cosines[best].tolist(), places[best].tolist())))
+        return found
+
+    def judge(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
+        """For each text the share of toxic examples among the nearest, weighted by cosine, and those examples' ids."""
+        for near in self.nearest([self.vector(terms(t, self.beginnings)) for t in texts]):
+            if not near:
+                yield self.silent_share, []
+                continue
+            cosines, places = np.array([c for c, _ in near]), np.array([p for _, p in near])
+            votes = (cosines * self.labels[places]).sum() + PRIOR_WEIGHT * self.share
+            yield float(votes / (cosines.sum() + PRIOR_WEIGHT)), self.ids[places].tolist()
 
 
 def marking_terms(sample: DataFrame) -> list[bytes]:
@@ -187,9 +215,7 @@ def marking_terms(sample: DataFrame) -> list[bytes]:
     return sorted(bytes(r["term"]) for r in marking.select("term").collect())
 
 
-def inverse_frequencies(
-    docs: DataFrame, vocabulary: Iterable[bytes], beginnings: dict[bytes, list[bytes]]
-) -> dict[bytes, float]:
+def inverse_frequencies(docs: DataFrame, vocabulary: Iterable[bytes], beginnings: Beginnings) -> dict[bytes, float]:
     """The IDF of the vocabulary's terms over all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(frozenset(vocabulary))
 
@@ -213,10 +239,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: int = EXAMPLES) -> E
     )
     sample = checkpointed(labelled_sample(docs, known, bound))
     marking = marking_terms(sample)
-    beginnings: dict[bytes, list[bytes]] = {}
-    for term in marking:
-        if term.endswith(b"*"):
-            beginnings.setdefault(term[:SHORTEST_BEGINNING], []).append(term[:-1])
+    beginnings = Beginnings(term[:-1] for term in marking if term.endswith(b"*"))
     examples = sample.select("doc_id", "text", "label").toArrow().sort_by("doc_id")
     ids, texts, toxic = examples.columns
     vocabulary = {term for text in texts for term in terms(text.as_py(), beginnings)}
@@ -239,7 +262,8 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, text: str = "text") ->
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         examples = shared.value
         for texts in batches:
-            judged = [examples.judge(terms(t, examples.beginnings)) for t in texts]
+            parts = (texts.iloc[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
+            judged = [found for part in parts for found in examples.judge(part)]
             yield pd.DataFrame(judged, columns=["score", "evidence"])
 
     found = docs.select("*", score(F.col(text)).alias("__judged"))

@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 import xxhash
@@ -127,13 +128,15 @@ def test_toxic_words_with_a_common_beginning_are_told_apart(spark):
 
 def test_block_bounds_keep_the_nearest_examples_exact():
     picked = random.Random(5)
-    terms = [bytes([c]) for c in range(97, 117)]
-    examples = [(i, {t: picked.randint(1, 4) for t in picked.sample(terms, 4)}, i % 2) for i in range(500)]
+    terms = [bytes([c]) for c in range(97, 117)] + [b"rare%d" % i for i in range(300)]
+    counts = lambda most: {t: picked.randint(1, most) for t in picked.sample(terms[:20], 3) + picked.sample(terms, 2)}
+    examples = [(i, counts(4), i % 2) for i in range(3000)]
     index = toxicity.ExampleIndex({t: picked.uniform(1, 5) for t in terms}, examples)
-    for _ in range(40):
-        asked = index.vector({t: picked.randint(1, 3) for t in picked.sample(terms, 3)})
-        every = [sum(x * index.vector(c).get(w, 0) for w, x in asked.items()) for _, c, _ in examples]
-        assert [c for c, _ in index.nearest(asked)] == pytest.approx(sorted(every, reverse=True)[: toxicity.NEIGHBOURS])
+    vectors = [dict(zip(*map(np.ndarray.tolist, index.vector(c)))) for _, c, _ in examples]
+    asked = [index.vector(counts(3)) for _ in range(40)] + [index.vector({b"unknown": 1})]
+    for (numbers, values), near in zip(asked, index.nearest(asked), strict=True):
+        every = [sum(x * v.get(w, 0) for w, x in zip(numbers.tolist(), values.tolist())) for v in vectors]
+        assert [c for c, _ in near] == pytest.approx([c for c in sorted(every, reverse=True)[: toxicity.NEIGHBOURS] if c > 0])
 
 
 def test_language_on_unseen_documents(spark, odd_docs):
@@ -275,6 +278,7 @@ def test_chat_reads_back_as_written(spark):
 
 def test_top_k_equals_full_sort(spark, monkeypatch):
     monkeypatch.setattr(topk, "CANDIDATES_PER_BLOCK", 50)
+    monkeypatch.setattr(topk, "CANDIDATES_PER_PART", 20)
     picked = random.Random(3)
     rows = [(i, [picked.randint(-3, 3) for _ in range(40)]) for i in range(400)] + [(500, None), (501, [1, None]), (502, [7, 7]), (503, [1, 2])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
