@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm import ftrl
-from cinelake.llm.tables import fold, labelled_sample, read_table
+from cinelake.llm.tables import checkpointed, fold, labelled_sample, read_table
 
 FEATURES = 1 << 15
 LONGEST_GRAM = 3
@@ -84,7 +84,7 @@ def fit_language(docs: DataFrame, bound: int = TRAINING_DOCUMENTS) -> LanguageMo
     """
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
     idf = inverse_frequencies(known)
-    sample = labelled_sample(known, known.select("doc_id", F.col("lang").alias("label")), bound)
+    sample = checkpointed(labelled_sample(known, known.select("doc_id", F.col("lang").alias("label")), bound))
     languages = sorted(r["label"] for r in sample.select("label").distinct().collect())
     shared = docs.sparkSession.sparkContext.broadcast(idf)
 
