@@ -20,8 +20,9 @@ from cinelake.llm.tables import read_table
 QUERIES_PER_BLOCK = 512
 CANDIDATES_PER_BLOCK = 4096
 DIMENSIONS_AT_ONCE = 16
-#: Parts that the candidates of one block of queries are dealt to, so that several tasks share them.
-SLICES = 4
+#: Candidates are dealt to parts of about this many, and never to fewer parts than named here, so that tasks share them.
+CANDIDATES_PER_PART = 1 << 17
+FEWEST_PARTS = 8
 
 
 def _packed(vectors: DataFrame, rows: int, prefix: str, *keys: str) -> DataFrame:
@@ -91,15 +92,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     whole = lambda df: df.where("vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
     vectors, queries = whole(vectors), whole(queries)
+    parts = max(FEWEST_PARTS, vectors.count() // CANDIDATES_PER_PART + 1)
     groups = queries.count() // QUERIES_PER_BLOCK + 1
     dealt = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).repartition("group")
+    # The blocks of queries are copied to every part. Candidates, of which there are more, are moved once.
     asked = _packed(dealt, QUERIES_PER_BLOCK, "query", "group").withColumn(
-        "slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     )
-    offered = (
-        _packed(vectors, CANDIDATES_PER_BLOCK, "candidate")
-        .withColumn("slice", F.pmod(F.xxhash64("candidate_ids"), F.lit(SLICES)).cast("int"))
-        .withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+    offered = _packed(vectors, CANDIDATES_PER_BLOCK, "candidate").withColumn(
+        "part", F.pmod(F.xxhash64("candidate_ids"), F.lit(parts)).cast("int")
     )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +117,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         if best:
             yield best.rows()
 
-    met = asked.join(offered, ["group", "slice", "dimensions"]).select(
+    # A merge join keeps the pairs of one block of queries together.
+    met = asked.join(offered.hint("merge"), ["part", "dimensions"]).select(
         "query_ids", "query_matrix", "candidate_ids", "candidate_matrix"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
