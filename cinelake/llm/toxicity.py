@@ -103,7 +103,7 @@ class ExampleIndex:
         self.common = np.full(len(weights), -1, np.int32)
         self.common[common] = np.arange(len(common))
         dense = self.common[numbers] >= 0
-        table = np.zeros((self.blocks * BLOCK_EXAMPLES, len(common)))
+        table = np.zeros((self.blocks * BLOCK_EXAMPLES, len(common)), np.float32)
         table[places[dense], self.common[numbers[dense]]] = values[dense]
         self.table = table.reshape(self.blocks, BLOCK_EXAMPLES, len(common))
         self.highest = self.table.max(axis=1)
@@ -129,7 +129,7 @@ class ExampleIndex:
         if not self.blocks:
             return [[] for _ in vectors]
         scores = np.zeros((len(vectors), self.blocks * BLOCK_EXAMPLES))
-        often = np.zeros((len(vectors), self.table.shape[2]))
+        often = np.zeros((len(vectors), self.table.shape[2]), np.float32)
         for i, (numbers, asked) in enumerate(vectors):
             common = self.common[numbers]
             often[i, common[common >= 0]] = asked[common >= 0]
@@ -152,17 +152,16 @@ class ExampleIndex:
         for part in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
             # Sums without the common words are never too high, so what the k-th reaches is a bound from the start.
             # The margin is for rounding, as bounds and cosines are added up in different orders.
-            open_ = bounds >= reached(blocks)[:, None] - 1e-9
+            open_ = bounds >= reached(blocks)[:, None] - 1e-6
             for block in part:
                 asking = np.flatnonzero(open_[:, block])
                 if len(asking):
                     blocks[asking, block] += often[asking] @ self.table[block].T
         found = []
         for row, least in zip(scores, reached(blocks)):
-            places = np.flatnonzero((row >= least - 1e-9) & (row > 0))
-            cosines = row[places].round(12)
-            best = np.lexsort((places, -cosines))[:k]
-            found.append(list(zip(cosines[best].tolist(), places[best].tolist())))
+            places = np.flatnonzero((row >= least - 1e-6) & (row > 0))
+            places = places[np.lexsort((places, -row[places].round(6)))[:k]]
+            found.append(list(zip(row[places].tolist(), places.tolist())))
         return found
 
     def judge(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int]]]:
@@ -223,7 +222,8 @@ def inverse_frequencies(docs: DataFrame, vocabulary: Iterable[bytes], beginnings
         known, found, documents = shared.value, Counter(), 0
         for batch in batches:
             for text in batch["text"]:
-                found.update(known.intersection(terms(text, beginnings)))
+                present = set(words(text))
+                found.update(known.intersection(present.union(*map(beginnings.__getitem__, present))))
             documents += len(batch)
         yield pd.DataFrame([(b"", documents), *found.items()], columns=["term", "documents"])
 
