@@ -23,6 +23,8 @@ def test_integer_must_end_with_its_digits(spark):
 def test_every_character_is_lowered_by_itself(spark):
     df = spark.createDataFrame([("ΟΔΟΣ",), ("Ab É",), ("",), (None,)], "t string")
     assert [r[0] for r in df.select(lower_each("t")).collect()] == ["οδοσ", "ab é", "", None]
+    # Texts are lowered whole, as taking each apart costs several times as much.
+    assert "lambda" not in df.select(lower_each("t"))._jdf.queryExecution().analyzed().toString()
 
 
 def test_only_blank_lines_are_left_out_of_the_count(spark, tmp_path):
