@@ -32,6 +32,20 @@ def test_misspelt_films_are_linked_and_unknown_ones_are_not(spark):
     assert linkage.link_films(entries.limit(0), films).count() == 0
 
 
+def test_only_near_names_become_pairs_and_each_pair_once(spark):
+    names = ["abcdef", "abcdxf", "abcxef", "abcdefg", "bcdef", "abcxyz", "xyzdef", "aaaaaa", "aaaaa", "aaaaaaa", "a", "", "ab"]
+    films = spark.createDataFrame([(n, n) for n in names], "tconst string, name string")
+    found = linkage.candidate_pairs(films.withColumnRenamed("tconst", "entryId"), films).select("name", "film_name")
+
+    def near(a, b):
+        shorter, longer = sorted((a, b), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        return any(longer[:i] + longer[i + 1 :] == shorter for i in range(len(longer)))
+
+    assert sorted(map(tuple, found.collect())) == sorted((a, b) for a in names for b in names if near(a, b))
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_titles_trending_together(spark, sf):
     assert_same_rows(trends.titles_trending_together(spark, sf_dir(sf)), trends.TITLES_TRENDING_TOGETHER_SQL, sf_dir(sf))
