@@ -39,6 +39,8 @@ BANDS, BAND_HASHES = 10, 3
 PARAGRAPHS_AT_ONCE = 1000
 #: The most rows of candidates (about 40 bytes each) that are sent to all tasks.
 CANDIDATES_TO_SEND = 1_000_000
+#: Common words are shuffled as two bytes, all others as six. They are counted in the beginnings of some texts.
+COMMON_WORDS, COUNTED_TEXTS, COUNTED_CHARS = 65_535, 0.01, 2000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 32, (BANDS * BAND_HASHES, 1), np.uint32) | np.uint32(1)
@@ -192,6 +194,25 @@ def _signed(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
     )
 
 
+class WordCodes:
+    """Exact short codes for 32-bit word hashes: a common word's place among ``common``, or 0 and the hash itself."""
+
+    def __init__(self, common: list[int]):
+        self.common = np.array([0, *sorted(set(common) - {0})], np.uint32)
+
+    def packed(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The code of each word, and the hashes of those with code 0."""
+        places = np.searchsorted(self.common, words)
+        places[places == len(self.common)] = 0
+        codes = np.where(self.common[places] == words, places, 0).astype(np.uint16)
+        return codes, words[codes == 0]
+
+    def unpacked(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        words = self.common[codes]
+        words[codes == 0] = others
+        return words
+
+
 PARAGRAPH_COLUMNS = "doc_id long, start int, n_chars int, digest binary, again boolean, bands array<long>"
 
 
@@ -257,7 +278,8 @@ def shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .agg(*[f(c).alias(c) for f, c in ((F.min, "first_doc_id"), (F.max, "last_doc_id"), (F.sum, "n_copies"))])
     )
     shared = copies.join(near.select("digest"), "digest", "left_anti").unionByName(near.join(classes, "component").drop("component"))
-    paragraphs = found.drop("bands").join(shared.where("first_doc_id < last_doc_id").drop("last_doc_id"), "digest")
+    shared = checkpointed(shared.where("first_doc_id < last_doc_id").drop("last_doc_id"))
+    paragraphs = found.drop("bands").join(shared, "digest")
     passages = _joined(paragraphs.withColumn("repeated", F.col("again") | (F.col("doc_id") != F.col("first_doc_id"))))
     return passages.withColumns({c: F.nullif(F.col(c), null_id) for c in ("doc_id", "first_doc_id")})
 
@@ -287,12 +309,26 @@ def _near_classes(source: DataFrame, found: DataFrame) -> DataFrame:
     # Of candidates a 64-bit number is enough, since their words are compared afterwards.
     keys = found.select(F.xxhash64("digest").alias("number"), F.explode("bands").alias("key"))
     collisions = keys.groupBy("key").agg(F.min("number").alias("least"), F.max("number").alias("most")).where("least < most")
+    collisions = checkpointed(collisions.drop("most"))
     candidates = checkpointed(
         connected_components(keys.join(collisions, "key").select(F.col("least").alias("a"), F.col("number").alias("b")))
     )
     return connected_components(_verified(source, candidates)).select(F.col("node").alias("digest"), "component")
 
 
+def _common_words(source: DataFrame) -> list[int]:
+    """The 32-bit hashes of the most frequent words in a sample of the texts."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [words_of(text.as_py() or "").hashes >> np.uint64(32) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.int64))], ["word"])
+
+    texts = source.select(F.substring("text", 1, COUNTED_CHARS).alias("text")).sample(COUNTED_TEXTS, seed=7)
+    counts = texts.mapInArrow(hashed, "word long").groupBy("word").count()
+    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).collect()]
+
+
 def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between the digests of candidates whose words are similar enough.
 
@@ -300,17 +336,22 @@ def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
     A group of candidates with more than ``PARAGRAPHS_AT_ONCE`` members is dealt
     to parts, and every two parts meet in a task of their own.
     """
+    word_codes = WordCodes(_common_words(source))
 
     def long_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: dict[bytes, bytes] = {}
+            rows: dict[bytes, tuple[bytes, bytes]] = {}
             for text in batch["text"]:
                 hashes = words_of(text.as_py() or "").hashes
                 if len(hashes) >= PASSAGE_WORDS:
-                    words, halves = hashes.tobytes(), (hashes >> np.uint64(32)).astype(np.uint32).tobytes()
+                    words = hashes.tobytes()
+                    codes, others = word_codes.packed((hashes >> np.uint64(32)).astype(np.uint32))
+                    before = np.concatenate([[0], np.cumsum(codes == 0)])
                     for a, b in zip(*map(np.ndarray.tolist, long_paragraphs(hashes))):
-                        rows[xxhash.xxh3_128_digest(words[8 * a : 8 * b], 0)] = halves[4 * a : 4 * b]
-            yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.binary()) for x in (rows, rows.values())], ["digest", "words"])
+                        packed = codes[a:b].tobytes(), others[before[a] : before[b]].tobytes()
+                        rows[xxhash.xxh3_128_digest(words[8 * a : 8 * b], 0)] = packed
+            columns = [list(rows), [codes for codes, _ in rows.values()], [others for _, others in rows.values()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["digest", "codes", "others"])
 
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / PARAGRAPHS_AT_ONCE).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -329,14 +370,17 @@ def _verified(source: DataFrame, candidates: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
-            texts = {digest: np.frombuffer(words, np.uint32) for *_, digest, words in rows}
+            texts = {
+                digest: word_codes.unpacked(np.frombuffer(codes, np.uint16), np.frombuffer(others, np.uint32))
+                for *_, digest, codes, others in rows
+            }
             digests, links = list(texts), similar_links(list(texts.values()))
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array([digests[i] for i in side], pa.binary()) for side in zip(*links)], ["a", "b"])
 
-    words = source.select("text").mapInArrow(long_ones, "digest binary, words binary")
+    words = source.select("text").mapInArrow(long_ones, "digest binary, codes binary, others binary")
     group = ["component", "low", "high"]
-    met = words.withColumn("number", F.xxhash64("digest")).join(dealt, "number").select(*group, "digest", "words")
+    met = words.withColumn("number", F.xxhash64("digest")).join(dealt, "number").select(*group, "digest", "codes", "others")
     return met.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare, "a binary, b binary")
 
 

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from conftest import sf_dir
 from pyspark.sql import functions as F
 
 from cinelake.llm import bpe, chat, components, decontamination, language, passages, personal_data
-from cinelake.llm import quality, simhash, topk, toxicity
+from cinelake.llm import quality, simhash, tables, topk, toxicity
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "İstanbul ½ ²", "x" * 50_000, " " * 3_000, "日本語 text\x1c\x85end", "a.b@c.de +1 (555) 555-1234"]
 
@@ -254,6 +255,35 @@ def test_groups_compared_in_parts_keep_their_links(spark, monkeypatch):
     assert {r["doc_id"] for r in found} == set(range(30)) and {r["first_doc_id"] for r in found} == {0}
 
 
+def test_near_copies_are_found_by_short_word_codes(spark, monkeypatch):
+    hashes = np.array([0, 7, 9, 7, 2**32 - 1, 8], np.uint32)
+    word_codes = passages.WordCodes([7, 2**32 - 1])
+    codes, others = word_codes.packed(hashes)
+    assert (codes.nbytes, others.tolist()) == (12, [0, 9, 8]) and word_codes.unpacked(codes, others).tolist() == hashes.tolist()
+    codes, others = passages.WordCodes([]).packed(hashes)
+    assert passages.WordCodes([]).unpacked(codes, others).tolist() == hashes.tolist()
+    base = words_of(120, 9).split()
+    rows = [(i, " ".join([*base[: i * 9], f"new{i}", *base[i * 9 :]])) for i in range(10)]
+    monkeypatch.setattr(passages, "COUNTED_TEXTS", 1.0)
+    monkeypatch.setattr(passages, "COMMON_WORDS", 50)
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(range(10)) and {r["first_doc_id"] for r in found} == {0}
+
+
+def test_a_kept_frame_leaves_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {name for name in files.split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    kept = tables.checkpointed(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count())
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert kept.count() == 7 and kept.join(kept.groupBy("rest").count().drop("count"), "rest").count() == 7
+
+
 def test_benchmark_passages(spark, odd_docs):
     item = words_of(14, 1)
     rows = [(20, f"so {item.upper()}, yes"), (21, " ".join(item.split()[::-1])), (22, item.rsplit(" ", 1)[0]), (23, "two, WORDS!"), (24, "two other words")]
